@@ -223,3 +223,47 @@ FROM (
     AND NOT ({missing})
 ) t WHERE rn = 1
 """.format(missing=" OR ".join(missing_sql(c) for c in PRICE_FIELDS))
+
+# Intraday table in SQL: one row per (symbol, minute), greatest usable volume first.
+INTRADAY_SQL = """
+SELECT symbol, ts, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY
+      CASE WHEN volume IS NULL OR CAST(volume AS VARCHAR) IN ('nan', '-nan', 'NaN') THEN NULL ELSE volume END
+        DESC NULLS LAST, close DESC, open DESC, high DESC, low DESC) AS rn
+  FROM (SELECT regexp_replace(upper(trim(ticker, ' \t\n\r')), '\\.NS$', '') AS symbol, * FROM minute_bars) m
+) t WHERE rn = 1
+"""
+
+
+# Rows of watchlist symbols with a missing field, and the missing fields.
+QUARANTINED_BAR_ROWS_SQL = """
+SELECT ticker, symbol, date, fetched_at,
+  concat_ws(',', {fields}) AS bad_fields
+FROM (SELECT regexp_replace(upper(trim(ticker, ' \t\n\r')), '\\.NS$', '') AS symbol, * FROM daily_bars) l
+WHERE symbol IN (SELECT symbol FROM watchlist) AND ({missing})
+""".format(fields=", ".join(f"CASE WHEN {missing_sql(c)} THEN '{c}' END" for c in PRICE_FIELDS),
+           missing=" OR ".join(missing_sql(c) for c in PRICE_FIELDS))
+
+MISSING_WATCHLIST_SYMBOLS_SQL = """
+SELECT symbol FROM watchlist
+WHERE symbol NOT IN (SELECT regexp_replace(upper(trim(ticker, ' \t\n\r')), '\\.NS$', '') FROM daily_bars)
+"""
+
+INGEST_COUNTS_SQL = f"""
+WITH l AS (
+  SELECT regexp_replace(upper(trim(ticker, ' \t\n\r')), '\\.NS$', '') AS symbol, * FROM daily_bars),
+f AS (
+  SELECT symbol, count(*) AS rows_found,
+    count(*) FILTER (WHERE {" OR ".join(missing_sql(c) for c in PRICE_FIELDS)}) AS rows_bad
+  FROM l WHERE symbol IN (SELECT symbol FROM watchlist) GROUP BY symbol),
+s AS (SELECT symbol, count(*) AS rows_saved FROM ({STORED_BARS_SQL}) b GROUP BY symbol)
+SELECT f.symbol, rows_found, rows_bad, coalesce(rows_saved, 0) AS rows_saved
+FROM f LEFT JOIN s ON f.symbol = s.symbol
+"""
+
+VENDOR_BARS_SQL = """
+SELECT upper(regexp_replace(col, '_ns$', '')) AS symbol, date,
+  bar.open AS open, bar.high AS high, bar.low AS low, bar.close AS close, CAST(bar.volume AS BIGINT) AS volume
+FROM (UNPIVOT vendor_download ON COLUMNS(* EXCLUDE (date)) INTO NAME col VALUE bar) u
+WHERE bar IS NOT NULL AND NOT ({missing})
+""".format(missing=" OR ".join(missing_sql(f"bar.{c}") for c in PRICE_FIELDS))
