@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ..session import ship_package
 from ..functions.signals import signed_sentiment
 
 LABELS = ("positive", "negative", "neutral")
@@ -96,6 +97,7 @@ def score_titles(df: DataFrame, make_scorer: Callable[[], Callable] = lexicon_sc
                  title: str = "title", batch_size: int = 10) -> DataFrame:
     """Add ``label``, ``score`` and the signed ``sentiment_score`` for each title."""
 
+    ship_package(df.sparkSession)
     @pandas_udf("label string, score double")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = make_scorer()

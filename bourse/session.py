@@ -59,3 +59,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers (once per context).
+
+    Steps that run Python on executors (pandas UDFs, stateful stream folds)
+    pickle functions of this package by reference; the package is zipped on
+    the driver and distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="bourse-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "bourse"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
