@@ -1,11 +1,10 @@
 """Streaming session candles from one-minute bars.
 
-Minutes arrive in table order. Per (symbol, local session date) the state keeps
-that session's in-session minutes (at most one per minute, the completed copy
-of a minute sent twice), which bounds state by the session length. Every
-micro-batch emits the updated candle of each touched session, so the open
-session is visible before it ends; the state of a session is dropped once the
-watermark passes the session's end.
+Minutes arrive in table order. Per symbol the state keeps
+its session in progress: that session's in-session minutes (at most one per
+minute, the completed copy of a minute sent twice), which bounds state by one
+session per symbol. Every micro-batch emits the updated candle of each touched
+session, so the open session is visible before it ends.
 """
 
 from __future__ import annotations
@@ -22,14 +21,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from .. import schemas
 from ..functions.numeric import is_missing
 from ..functions.symbols import to_symbol
-from ..functions.time import in_session, local_date, _offset_seconds, EXCHANGE_OFFSET
+from ..functions.time import in_session, local_date
 from ..session import ship_package, work_dir
 from ..sources.landed import table_path
 from .runner import read_stream, run_available
 
 CANDLE_OUTPUT = ("symbol string, date date, open double, high double, low double, close double, "
                  "volume long, minutes int")
-MINUTE_STATE = ("ts array<long>, open array<double>, high array<double>, low array<double>, "
+MINUTE_STATE = ("day int, ts array<long>, open array<double>, high array<double>, low array<double>, "
                 "close array<double>, volume array<double>")
 
 
@@ -40,41 +39,53 @@ def _better(a: pd.DataFrame) -> pd.DataFrame:
     return a.drop_duplicates("ts", keep="last").drop(columns="__vr")
 
 
-def _candle_fn(offset_s: int, delay_ms: int):
+def _candle(symbol, date, m: pd.DataFrame) -> dict:
+    vol = m["volume"].where(~m["volume"].isna(), 0.0)
+    return {"symbol": symbol, "date": date, "open": m["open"].iloc[0], "high": m["high"].max(),
+            "low": m["low"].min(), "close": m["close"].iloc[-1], "volume": int(vol.sum()), "minutes": len(m)}
+
+
+def _candle_fn():
+    cols = ["ts", "open", "high", "low", "close", "volume"]
+
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol, date = key
-        if state.hasTimedOut:
-            state.remove()
-            return
+        (symbol,) = key
         new = pd.concat(list(batches), ignore_index=True)
-        cols = ["ts", "open", "high", "low", "close", "volume"]
+        cur_day, cur = None, None
         if state.exists:
-            old = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)})
-            new = pd.concat([old, new[cols]], ignore_index=True)
-        m = _better(new[cols])
-        state.update(tuple(m[c].tolist() for c in cols))
-        day_end_ms = (pd.Timestamp(date).value // 1_000_000) + 86_400_000 - offset_s * 1000
-        state.setTimeoutTimestamp(int(day_end_ms + delay_ms))
-        vol = m["volume"].where(~m["volume"].isna(), 0.0)
-        yield pd.DataFrame({
-            "symbol": [symbol], "date": [date], "open": [m["open"].iloc[0]], "high": [m["high"].max()],
-            "low": [m["low"].min()], "close": [m["close"].iloc[-1]], "volume": [int(vol.sum())],
-            "minutes": [len(m)]})
+            saved = state.get
+            cur_day = saved[0]
+            cur = pd.DataFrame({c: list(v) for c, v in zip(cols, saved[1:])})
+        out = []
+        for day, rows in new.groupby("day", sort=True):
+            if cur_day is not None and day < cur_day:
+                continue  # a session older than the one in progress: already final
+            if cur_day is not None and day == cur_day:
+                rows = pd.concat([cur, rows[cols]], ignore_index=True)
+            cur_day, cur = int(day), _better(rows[cols])
+            out.append(_candle(symbol, pd.Timestamp(cur_day, unit="D").date(), cur))
+        if cur_day is not None:
+            state.update((cur_day, *[cur[c].tolist() for c in cols]))
+        if out:
+            yield pd.DataFrame(out)
     return fn
 
 
-def session_candle_stream(minutes: DataFrame, delay: str = "10 minutes", delay_ms: int = 600_000) -> DataFrame:
-    """Updated candles of the sessions touched by each micro-batch (append of updates)."""
+def session_candle_stream(minutes: DataFrame) -> DataFrame:
+    """Updated candles of the sessions touched by each micro-batch (append of updates).
+
+    State per symbol holds only the session in progress, so it is bounded by
+    one session's minutes whatever the order of symbols in the input; a minute
+    of a session older than the one in progress is ignored.
+    """
     ship_package(minutes.sparkSession)
-    m = (minutes.withWatermark("ts", delay)
-         .withColumn("symbol", to_symbol("ticker"))
+    m = (minutes.withColumn("symbol", to_symbol("ticker"))
          .filter(in_session("ts"))
-         .withColumn("date", local_date("ts"))
-         .select("symbol", "date", F.unix_micros("ts").alias("ts"), "open", "high", "low", "close",
-                 F.when(~is_missing("volume"), F.col("volume")).alias("volume"), F.col("ts").alias("__et")))
-    return m.groupBy("symbol", "date").applyInPandasWithState(
-        _candle_fn(_offset_seconds(EXCHANGE_OFFSET), delay_ms), CANDLE_OUTPUT, MINUTE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+         .withColumn("day", F.datediff(local_date("ts"), F.lit("1970-01-01").cast("date")))
+         .select("symbol", "day", F.unix_micros("ts").alias("ts"), "open", "high", "low", "close",
+                 F.when(~is_missing("volume"), F.col("volume")).alias("volume")))
+    return m.groupBy("symbol").applyInPandasWithState(
+        _candle_fn(), CANDLE_OUTPUT, MINUTE_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def run_session_candles(spark: SparkSession, source: str, out_dir: str,
