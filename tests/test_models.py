@@ -63,3 +63,33 @@ def test_approximate_bands_rank_error(spark):
             assert v in vals
             assert (vals < v).sum() <= np.ceil((q + 0.01) * n)
             assert (vals <= v).sum() >= np.floor((q - 0.01) * n)
+
+
+def test_forecaster_gradient_matches_finite_differences():
+    from bourse.operators import lstm
+    w = lstm.init(1)
+    assert w.shape == (31901,)
+    rng = np.random.default_rng(0)
+    x, y = rng.uniform(size=(3, 6)), rng.uniform(size=3)
+    _, g = lstm.loss_and_grad(w, x, y)
+    for k in rng.choice(len(w), 25, replace=False):
+        wp, wm = w.copy(), w.copy()
+        wp[k] += 1e-6
+        wm[k] -= 1e-6
+        num = (lstm.loss_and_grad(wp, x, y)[0] - lstm.loss_and_grad(wm, x, y)[0]) / 2e-6
+        assert abs(num - g[k]) <= 1e-6 + 1e-3 * abs(num)
+
+
+def test_forecaster_training_loss_falls(spark):
+    from bourse.operators import lstm
+    from bourse.plans import forecaster
+    t = np.linspace(0, 20, 400)
+    s = (np.sin(t) + 1) / 2
+    rows = [([float(v) for v in s[i:i + 60]], float(s[i + 60])) for i in range(300)]
+    windows = spark.createDataFrame(rows, "history array<double>, target double")
+    w, losses = forecaster.train_forecaster(windows, rounds=3, lr=0.01, partitions=2)
+    x = np.array([r[0] for r in rows])
+    y = np.array([r[1] for r in rows])
+    before = np.mean((lstm.predict(lstm.init(42), x) - y) ** 2)
+    after = np.mean((lstm.predict(w, x) - y) ** 2)
+    assert after < before and losses[-1] < losses[0]
