@@ -64,9 +64,15 @@ def upsert(existing: DataFrame, incoming: DataFrame, keys=("symbol", "date")) ->
 
 
 def stored_bars(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The bars table built from scratch out of landed daily rows."""
+    """The bars table built from scratch out of landed daily rows.
+
+    Good rows are exchanged once on ``symbol``; the per-(symbol, date)
+    deduplication and every later per-symbol window reuse that partitioning,
+    so the bar table crosses the network once. A symbol holds at most one row
+    per session and fetch, so no partition key can grow without bound.
+    """
     rows = watchlist_rows(with_symbol(landed), watchlist)
-    return latest_fetch(rows.filter(~bad_row()))
+    return latest_fetch(rows.filter(~bad_row()).repartition("symbol"))
 
 
 def quarantined_rows(landed: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -28,14 +28,15 @@ def attach_daily(bars: DataFrame, daily: DataFrame, cols: list[str], key: str =
                  order: str = "date") -> DataFrame:
     """Left-attach per-(key, order) values to the bars, co-partitioned on ``key``.
 
-    The two inputs are unioned and exchanged once on ``key``; a window over
-    ``(key, order)`` then copies the daily values onto the bar of the same day.
-    Later windows over ``key`` reuse the same partitioning, so attaching a table
-    that grows with the data costs no second shuffle of the bars.
+    Only the daily side is exchanged on ``key``; when the bars are already
+    hash-partitioned on ``key`` (as the stored bars are), the union keeps that
+    partitioning, a window over ``(key, order)`` copies the daily values onto
+    the bar of the same day, and later windows over ``key`` reuse it too, so
+    attaching a table that grows with the data costs no shuffle of the bars.
     """
-    side = daily.select(key, order, *cols).withColumn("__side", F.lit(1))
+    side = daily.select(key, order, *cols).withColumn("__side", F.lit(1)).repartition(key)
     base = bars.withColumn("__side", F.lit(0))
-    u = base.unionByName(side, allowMissingColumns=True).repartition(key)
+    u = base.unionByName(side, allowMissingColumns=True)
     w = Window.partitionBy(key, order)
     for c in cols:
         u = u.withColumn(c, F.max(F.when(F.col("__side") == 1, F.col(c))).over(w))
