@@ -3,9 +3,9 @@
 Training data are the sixty-session windows of per-symbol scaled closes. Each
 round, the current weights are broadcast, every partition runs mini-batch Adam
 over its own windows in NumPy and returns its weights with its row count, and
-the driver averages them by row count (parameter averaging, Zinkevich et al.,
-"Parallelized Stochastic Gradient Descent", 2010). The driver only ever holds
-one weight vector per partition. The windows are never stored: they are
+the weights are averaged by row count (parameter averaging, Zinkevich et al.,
+"Parallelized Stochastic Gradient Descent", 2010) in a per-position
+aggregation on executors, so the driver only ever receives one weight vector. The windows are never stored: they are
 derived from the training table inside each round's scan.
 """
 
@@ -56,16 +56,36 @@ def train_forecaster(windows: DataFrame, rounds: int = 1, batch_size: int = 32,
     losses = []
     for r in range(rounds):
         bc = sc.broadcast(weights.tolist())
-        parts = data.mapInPandas(_train_partition(bc, batch_size, lr, seed + r), WEIGHTS_SCHEMA).collect()
+        parts = data.mapInPandas(_train_partition(bc, batch_size, lr, seed + r), WEIGHTS_SCHEMA)
+        averaged, total, loss = average_weights(parts)
         bc.unpersist()
-        total = sum(p["rows"] for p in parts)
         if total == 0:
             break
-        weights = sum(np.asarray(p["weights"]) * p["rows"] for p in parts) / total
-        losses.append(sum(p["loss"] * p["rows"] for p in parts) / total)
+        weights = averaged
+        losses.append(loss)
     return weights, losses
 
 
+def average_weights(parts: DataFrame):
+    """Row-weighted mean of the partitions' weight vectors, reduced on executors.
+
+    Each partition's vector is exploded to (position, value * rows) and summed
+    per position, so the driver receives one vector whatever the number of
+    partitions.
+    """
+    summed = (parts.select("rows", "loss", F.posexplode("weights").alias("pos", "w"))
+              .groupBy("pos").agg(F.sum(F.col("w") * F.col("rows")).alias("w"),
+                                  F.sum("rows").alias("n"), F.sum(F.col("loss") * F.col("rows")).alias("l")))
+    rows = summed.collect()
+    if not rows:
+        return None, 0, None
+    n = int(rows[0]["n"])
+    vec = np.zeros(len(rows))
+    for row in rows:
+        vec[row["pos"]] = row["w"]
+    return vec / n, n, float(rows[0]["l"]) / n
+
+
 def save_forecaster(spark: SparkSession, weights: np.ndarray, scaler: DataFrame, path: str) -> None:
     spark.createDataFrame([(weights.tolist(),)], "weights array<double>").write.mode("overwrite").parquet(
         os.path.join(path, "forecaster_weights"))

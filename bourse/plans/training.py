@@ -75,11 +75,10 @@ def split_cutoff(rows: DataFrame, fraction: float = 0.8) -> DataFrame:
     """
     per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("__c"))
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_date.withColumn("__cum", F.sum("__c").over(w))
-    total = rows.agg(F.count(F.lit(1)).alias("__n"))
+    cum = (per_date.withColumn("__cum", F.sum("__c").over(w))
+           .withColumn("__n", F.sum("__c").over(Window.partitionBy())))
     pos = F.floor(F.col("__n") * F.lit(fraction))
-    return (cum.crossJoin(total).filter(F.col("__cum") > pos)
-            .agg(F.min("date").alias("cutoff")))
+    return cum.filter(F.col("__cum") > pos).agg(F.min("date").alias("cutoff"))
 
 
 def ordered_split(rows: DataFrame, fraction: float = 0.8) -> DataFrame:
@@ -111,8 +110,13 @@ def standardise(rows: DataFrame, stats: DataFrame, cols=schemas.FEATURE_COLUMNS,
 
 
 def direction_training_set(table: DataFrame, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Labelled, split and standardised rows, plus the scaler statistics fitted on train rows."""
-    rows = ordered_split(labelled(table), fraction)
+    """Labelled, split and standardised rows, plus the scaler statistics fitted on train rows.
+
+    The labelled rows feed the cut-off, the scaler and the output, so they are
+    checkpointed once to the shared checkpoint folder instead of being
+    recomputed from the bars three times.
+    """
+    rows = ordered_split(labelled(table).checkpoint(eager=True), fraction)
     stats = scaler_stats(rows.filter(F.col("split") == "train"))
     out = standardise(rows, stats).select("symbol", "date", "split", "label", "features")
     return out, stats
