@@ -24,7 +24,7 @@ from ..functions.symbols import to_symbol
 from ..functions.time import in_session, local_date
 from ..session import ship_package, work_dir
 from ..sources.landed import table_path
-from .runner import read_stream, run_available
+from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 CANDLE_OUTPUT = ("symbol string, date date, open double, high double, low double, close double, "
                  "volume long, minutes int")
@@ -89,7 +89,7 @@ def session_candle_stream(minutes: DataFrame) -> DataFrame:
 
 
 def run_session_candles(spark: SparkSession, source: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> str:
+                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Stream candles into ``out_dir/candles``, one folder per micro-batch (rewritten on replay)."""
     stream = read_stream(spark, source, schemas.LANDED_MINUTE_BARS, max_files_per_trigger)
     sink = os.path.join(out_dir, "candles")

@@ -21,7 +21,7 @@ from ..plans.news import dedupe_items, new_articles
 from ..session import work_dir
 from ..sources import feeds
 from ..sources.landed import read_landed, table_path
-from .runner import read_stream, run_available
+from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 
 def _appended(spark: SparkSession, folder: str, before_batch: int) -> DataFrame | None:
@@ -35,7 +35,7 @@ def _appended(spark: SparkSession, folder: str, before_batch: int) -> DataFrame
 
 
 def run_news_stream(spark: SparkSession, root: str, out_dir: str, make_scorer=sent.lexicon_scorer,
-                    max_files_per_trigger: int | None = None, source: str | None = None) -> str:
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, source: str | None = None) -> str:
     """Ingest feed documents as a stream; returns the folder of appended articles."""
     docs = read_stream(spark, source or table_path(root, "feed_documents"), schemas.FEED_DOCUMENTS,
                        max_files_per_trigger)

@@ -11,11 +11,11 @@ from .. import schemas
 from ..operators.price_guard import price_guard, quote_snapshot_from_guard
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
-from .runner import read_stream, run_available
+from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 
 def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float = 0.20,
-                    max_files_per_trigger: int | None = None) -> str:
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Guard the price updates landed under ``source`` into ``out_dir``.
 
     ``out_dir/guarded`` receives every update with its status (append mode);
@@ -31,7 +31,7 @@ def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float
 
 
 def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_seconds: int = 60,
-                       limit: float = 0.20, max_files_per_trigger: int | None = None) -> str:
+                       limit: float = 0.20, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Keep the newest accepted price per symbol in ``out_dir/snapshot``, one version per micro-batch.
 
     Each micro-batch merges its accepted prices into the previous snapshot (the

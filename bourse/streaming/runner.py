@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Landed files are bounded in size, so a bounded number of files per trigger
+# bounds every micro-batch (and every per-key group inside it).
+DEFAULT_FILES_PER_TRIGGER = 32
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -18,8 +22,9 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``path`` (a folder, or a single landed file)."""
+def read_stream(spark: SparkSession, path: str, schema,
+                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream the Parquet files of ``path`` (a folder, or a single landed file), oldest first."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -21,7 +21,7 @@ from ..plans.ingest import intraday_bars, stored_bars
 from ..plans.quotes import session_candles, stitched_series
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
-from .runner import read_stream, run_available
+from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 
 def _read_or_none(spark: SparkSession, path: str):
@@ -34,7 +34,7 @@ def _read_or_none(spark: SparkSession, path: str):
 
 
 def run_signal_stream(spark: SparkSession, root: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, source: str | None = None) -> str:
+                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, source: str | None = None) -> str:
     """Keep ``out_dir/signals/batch=N`` current as minute bars stream in; returns the signals folder."""
     model, stats = ensure_model(spark, root)
     minutes = read_stream(spark, source or table_path(root, "minute_bars"), schemas.LANDED_MINUTE_BARS,
