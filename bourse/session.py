@@ -68,19 +68,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors' Python workers (once per context).
 
     Steps that run Python on executors (pandas UDFs, stateful stream folds)
-    pickle functions of this package by reference; the package is zipped on
-    the driver and distributed with ``addPyFile``, as ``--py-files`` would.
+    pickle functions of this package by reference. The package is zipped in
+    memory, written to the shared checkpoint folder and distributed with
+    ``addPyFile``, as ``--py-files`` would.
     """
-    import shutil
-    import tempfile
+    import io
+    import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="bourse-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "bourse"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = os.path.join(work_dir(spark, "pyfiles"), "bourse.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)

@@ -119,3 +119,12 @@ def test_rsi_ignores_partitioning_and_other_symbols(spark):
     both = ind.rsi(a.unionByName(b).repartition(5), out="r").filter(F.col("symbol") == "A")
     alone = ind.rsi(a.coalesce(1), out="r")
     assert col(both, "r") == col(alone, "r")
+
+
+def test_appending_later_bars_leaves_earlier_rows_unchanged(spark):
+    rng = np.random.default_rng(11)
+    values = list(100 + np.cumsum(rng.normal(0, 1, 140)))
+    from bourse.plans.technicals import technicals_table
+    short = {r.date: r for r in technicals_table(series(spark, values[:100])).collect()}
+    longer = {r.date: r for r in technicals_table(series(spark, values)).collect()}
+    assert short and all(longer[d] == row for d, row in short.items())
