@@ -13,9 +13,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.symbols import to_symbol
+from ..functions.time import local_date
 from ..plans.direction import ensure_model, live_signals
 from ..plans.ingest import intraday_bars, stored_bars
 from ..plans.quotes import session_candles, stitched_series
@@ -46,20 +48,32 @@ def run_signal_stream(spark: SparkSession, root: str, out_dir: str,
     signals = os.path.join(out_dir, "signals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("day", local_date("ts"))
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(store, f"batch={batch_id}"))
-        seen = spark.read.schema(schemas.LANDED_MINUTE_BARS.add("batch", "long")).parquet(store).filter(
-            F.col("batch") <= batch_id).drop("batch")
+        # Only the latest session of a symbol can change its signal, so stored
+        # minutes before this batch's earliest session are never re-read.
+        first_day = batch.agg(F.min("day")).first()[0]
+        stored_schema = T.StructType(schemas.LANDED_MINUTE_BARS.fields + [
+            T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+        seen = spark.read.schema(stored_schema).parquet(store).filter(
+            (F.col("batch") <= batch_id) & (F.col("day") >= F.lit(first_day))).drop("batch", "day")
         previous = _read_or_none(spark, os.path.join(signals, f"batch={batch_id - 1}")) if batch_id > 0 else None
         if previous is None:
             targets = watchlist.select("symbol")
         else:
             targets = batch.select(to_symbol("ticker").alias("symbol")).distinct()
+        if first_day is None:
+            targets = targets.limit(0) if previous is not None else targets
         wl = watchlist.join(targets, "symbol", "left_semi")
         m = seen.withColumn("__s", to_symbol("ticker")).join(
             targets.withColumnRenamed("symbol", "__s"), "__s", "left_semi").drop("__s")
         b = bars.join(targets, "symbol", "left_semi")
-        fresh = live_signals(wl, stitched_series(b, session_candles(intraday_bars(m))), macro, model, stats)
+        candles_seen = session_candles(intraday_bars(seen))
+        newest = (bars.select("date").unionByName(candles_seen.select("date"))
+                  .agg(F.max("date").alias("__t")))
+        fresh = live_signals(wl, stitched_series(b, session_candles(intraday_bars(m)), newest=newest),
+                             macro, model, stats)
         if previous is not None:
             fresh = previous.join(fresh.select("symbol"), "symbol", "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(os.path.join(signals, f"batch={batch_id}"))

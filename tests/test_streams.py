@@ -107,3 +107,14 @@ def test_news_stream_appends_each_url_once(spark, root_small, scratch):
     stored = {r.url for r in spark.read.parquet(os.path.join(root_small, "news_articles.parquet")).select("url").collect()}
     assert not (set(urls) & stored)
     assert got.filter("sentiment_score IS NULL").count() == 0
+
+
+def test_live_signal_stream_equals_batch(spark, root_small, scratch):
+    from bourse.plans import direction
+    from bourse.streaming import signals
+    src = split_file(os.path.join(root_small, "minute_bars.parquet"), os.path.join(scratch, "in"), 3, "minutes")
+    folder = signals.run_signal_stream(spark, root_small, os.path.join(scratch, "out"), max_files_per_trigger=1,
+                                       source=src)
+    got = sorted(tuple(r) for r in signals.latest_signals(spark, folder).collect())
+    want = sorted(tuple(r) for r in direction.live_signals_job(spark, root_small).collect())
+    assert got == want
