@@ -14,18 +14,26 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a landed table with its explicit schema.
 
     Filters and projections applied afterwards are pushed into the Parquet scan.
     Tables without a declared schema (such as the vendor download, whose columns
-    are one per ticker) are read with the file's own schema.
+    are one per ticker) are read with the file's own schema. ``fmt`` also
+    accepts ``csv`` (with a header) and ``json`` for files landed in those
+    formats, under ``<root>/<name>.<fmt>``.
     """
     schema = schemas.LANDED.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    if fmt == "parquet":
+        return reader.parquet(table_path(root, name))
+    if fmt == "csv":
+        return reader.option("header", True).csv(os.path.join(root, f"{name}.csv"))
+    if fmt == "json":
+        return reader.json(os.path.join(root, f"{name}.json"))
+    raise ValueError(f"unsupported landed format: {fmt}")
 
 
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:

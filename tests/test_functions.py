@@ -63,3 +63,20 @@ def test_feed_urls_form_encoding(spark):
     for sym, name in [("AAA", "Ham & Eggs  Ltd"), ("DDD", "Société Générale")]:
         q = urllib.parse.quote_plus(name, safe="*")
         assert got[sym] == f"https://search.example/rss?q={q}+when:7d&hl=en-IN&gl=IN&ceid=IN:en"
+
+
+def test_percent_text_round_trip(spark):
+    from bourse.functions.signals import format_percent, parse_percent
+    rows = spark.createDataFrame([(0.61234,), (0.5,), (1.0,)], "p double")
+    got = rows.select(format_percent("p").alias("t")).select("t", parse_percent("t").alias("back")).collect()
+    assert [r.t for r in got] == ["61.23%", "50.00%", "100.00%"]
+    assert [r.back for r in got] == [61.23, 50.0, 100.0]
+
+
+def test_landed_csv_reader(spark, scratch):
+    import os
+    from bourse.sources.landed import read_landed
+    with open(os.path.join(scratch, "watchlist.csv"), "w") as f:
+        f.write("symbol,company,priority\nAAA,Made Up Ltd,1\n")
+    r = read_landed(spark, scratch, "watchlist", "csv").collect()
+    assert [(x.symbol, x.company, x.priority) for x in r] == [("AAA", "Made Up Ltd", 1)]
