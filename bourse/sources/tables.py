@@ -3,8 +3,10 @@
 Parquet has no transactions, so a job never overwrites the folder it reads.
 Each write of table ``name`` goes to ``<warehouse>/<name>/v=<n>`` (``n`` one
 more than the newest committed version), and a ``_COMMITTED`` marker file is
-written last. Readers take the newest committed version, so a job that dies
-mid-write leaves the previous version in force and a rerun simply writes again.
+written last. A full write replaces the table; an append version (marked
+``_APPEND``) holds only new rows. Readers take the newest full version plus the
+committed appends after it, so a job that dies mid-write leaves the previous
+state in force, a rerun simply writes again, and appends never rewrite old rows.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _listing(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+    """Committed versions as (number, is_append), oldest first."""
     fs, p, jvm = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
@@ -27,10 +30,14 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
-            out.append(int(name[2:]))
+            out.append((int(name[2:]), fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_APPEND"))))
     return sorted(out)
 
 
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return [v for v, _ in _listing(spark, table_dir)]
+
+
 def table_dir(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
@@ -38,10 +45,13 @@ def table_dir(warehouse: str, name: str) -> str:
 def read_table(spark: SparkSession, warehouse: str, name: str, schema) -> DataFrame:
     """Newest committed version of a stored table; an absent table reads as empty."""
     tdir = table_dir(warehouse, name)
-    versions = _versions(spark, tdir)
-    if not versions:
+    listing = _listing(spark, tdir)
+    full = [v for v, is_append in listing if not is_append]
+    if not full:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{tdir}/v={versions[-1]}")
+    base = full[-1]
+    paths = [f"{tdir}/v={v}" for v, is_append in listing if v == base or (is_append and v > base)]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def create_table(spark: SparkSession, warehouse: str, name: str, schema) -> None:
@@ -51,8 +61,8 @@ def create_table(spark: SparkSession, warehouse: str, name: str, schema) -> None
 
 
 def write_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of table ``name`` and commit it."""
+                partition_by: list[str] | None = None, append: bool = False) -> str:
+    """Write ``df`` as the next version of table ``name`` and commit it (a full or an append version)."""
     tdir = table_dir(warehouse, name)
     versions = _versions(spark, tdir)
     nxt = (versions[-1] + 1) if versions else 0
@@ -62,11 +72,12 @@ def write_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     fs, _, jvm = _fs(spark, path)
+    if append:
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, "_APPEND"), True).close()
     fs.create(jvm.org.apache.hadoop.fs.Path(path, "_COMMITTED"), True).close()
     return path
 
 
 def append_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str, schema) -> str:
-    """Append rows by committing a new version holding the old rows plus ``df``."""
-    current = read_table(spark, warehouse, name, schema)
-    return write_table(spark, current.unionByName(df.select(*schema.fieldNames())), warehouse, name)
+    """Append rows by committing a version that holds only ``df``; old rows are not rewritten."""
+    return write_table(spark, df.select(*schema.fieldNames()), warehouse, name, append=True)
