@@ -161,7 +161,7 @@ def macro_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the macro tables.
+# The macro tables stated in SQL (DuckDB dialect), used to check the jobs.
 
 VALID_CLOSES_SQL = """
 SELECT instrument, date, max(close) AS close FROM macro_closes

@@ -217,7 +217,7 @@ def direction_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), used to check the jobs.
 
 IN_SESSION_SQL = f"""
 SELECT symbol, ts,

@@ -190,7 +190,7 @@ def run_training_table(spark: SparkSession, root: str, warehouse: str, calendar:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Results stated in SQL (DuckDB dialect), used to check the jobs.
 
 _TRAINING_SQL = """
 WITH b AS ({bars}),

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the landed tables and compare with Spark."""
+"""Run the SQL statement of a result in DuckDB over the landed tables and compare with Spark."""
 
 import datetime as dt
 import math

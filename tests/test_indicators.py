@@ -42,7 +42,7 @@ def test_rsi_rising_falling_flat(spark):
     assert all(v is None for v in flat)
 
 
-def _rsi_reference(values, n=14):
+def _rsi_by_definition(values, n=14):
     """Adjusted RSI by the definition, with weights relative to the current row."""
     r = 1 - 1 / n
     out = [None] * len(values)
@@ -60,7 +60,7 @@ def test_rsi_long_series_matches_definition(spark):
     rng = np.random.default_rng(7)
     values = list(100 + np.cumsum(rng.normal(0, 1, 12_000)))
     got = col(ind.rsi(series(spark, values), out="r"), "r")
-    want = _rsi_reference(values)
+    want = _rsi_by_definition(values)
     assert got[:14] == want[:14]
     assert np.allclose(np.array(got[14:], dtype=float), np.array(want[14:], dtype=float), rtol=1e-9, atol=1e-9)
 

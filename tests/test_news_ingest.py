@@ -10,7 +10,7 @@ from bourse.plans import ingest, news
 from bourse.sources import feeds, tables
 
 
-def parse_reference(path):
+def parse_with_stdlib(path):
     t = pq.read_table(path).to_pandas()
     out = []
     for d, sym, x in zip(t.doc_id, t.symbol, t.xml):
@@ -35,7 +35,7 @@ def parse_reference(path):
 
 def test_feed_items_match_stdlib_parser(spark, root_small):
     got = sorted(tuple(r) for r in news.parse_feed_items_job(spark, root_small).collect())
-    assert got == parse_reference(os.path.join(root_small, "feed_documents.parquet"))
+    assert got == parse_with_stdlib(os.path.join(root_small, "feed_documents.parquet"))
 
 
 def test_broken_documents_and_missing_fields(spark):

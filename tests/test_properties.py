@@ -9,7 +9,7 @@ from bourse.operators import indicators as ind
 D0 = dt.date(2024, 1, 1)
 
 
-def reference(values, n=14):
+def row_by_row(values, n=14):
     """Padded returns and adjusted RSI (holes add no change) computed row by row."""
     r = 1 - 1 / n
     rets, rsis = [], []
@@ -44,7 +44,7 @@ def test_padded_returns_and_rsi_with_holes(spark, values, parts):
     df = spark.createDataFrame(rows, "symbol string, date date, close double").repartition(parts)
     out = ind.rsi(ind.pct_change_padded(df, out="ret"), out="rsi")
     got = out.orderBy("date").collect()
-    want_ret, want_rsi = reference(values)
+    want_ret, want_rsi = row_by_row(values)
     for g, wr, ws in zip(got, want_ret, want_rsi):
         assert (g.ret is None) == (wr is None) and (wr is None or np.isclose(g.ret, wr, rtol=1e-9))
         assert (g.rsi is None) == (ws is None) and (ws is None or np.isclose(g.rsi, ws, rtol=1e-9))

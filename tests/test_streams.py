@@ -27,7 +27,7 @@ def split_file(src, out_dir, parts, name):
     return out_dir
 
 
-def guard_reference(updates: pd.DataFrame, limit=0.2):
+def guard_replay(updates: pd.DataFrame, limit=0.2):
     u = updates.drop_duplicates("seq").sort_values(["received_at", "seq"], kind="mergesort")
     state, out = {}, {}
     for r in u.itertuples():
@@ -68,7 +68,7 @@ def test_price_guard_stream_with_restart_equals_replay(spark, root_small, scratc
         os.link(os.path.join(src, f), os.path.join(first, f))
     sink = prices.run_price_guard(spark, first, out, max_files_per_trigger=1)
     got = spark.read.parquet(sink).toPandas()
-    want = guard_reference(pq.read_table(os.path.join(root_small, "price_updates.parquet")).to_pandas())
+    want = guard_replay(pq.read_table(os.path.join(root_small, "price_updates.parquet")).to_pandas())
     assert len(got) == len(want) and got["seq"].is_unique
     for r in got.itertuples():
         st, last = want[r.seq]
