@@ -28,7 +28,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..session import ship_package
 from ..functions.signals import is_price_jump
 
-GUARD_OUTPUT = "seq long, symbol string, ts timestamp, price double, status string, good_price double"
+GUARD_OUTPUT = ("seq long, symbol string, ts timestamp, price double, status string, good_price double, "
+                "received_at timestamp")
 GUARD_STATE = "last_price double, key_ts long, key_seq long"
 
 
@@ -103,6 +104,7 @@ def _guard_fn(limit: float):
             "seq": pdf["seq"].astype("int64"), "symbol": pdf["symbol"], "ts": pdf["ts"],
             "price": pdf["price"], "status": status,
             "good_price": pd.Series(good).where(~np.isnan(good), None).to_numpy(),
+            "received_at": pdf["received_at"],
         })
     return fn
 
@@ -120,23 +122,29 @@ def price_guard(updates: DataFrame, limit: float = 0.20, dedupe_delay: str = "2
         src = updates.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
     else:
         src = distinct_updates(updates)
-    prepared = src.select("seq", "symbol", "ts", "price",
+    prepared = src.select("seq", "symbol", "ts", "price", "received_at",
                           F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
     return prepared.groupBy("symbol").applyInPandasWithState(
         _guard_fn(limit), GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def quote_snapshot_from_guard(guarded: DataFrame, updates: DataFrame, watchlist: DataFrame,
-                              as_of=None, ttl_seconds: int = 60) -> DataFrame:
-    """Newest accepted price per watchlist symbol with its freshness.
+def newest_accepted(guarded: DataFrame) -> DataFrame:
+    """Per symbol, the last accepted update in arrival order: price, ts, received_at, seq."""
+    acc = guarded.filter(F.col("status") == "accepted")
+    return acc.groupBy("symbol").agg(
+        F.max_by(F.struct("price", "ts", "received_at", "seq"), F.struct("received_at", "seq")).alias("l")
+    ).select("symbol", "l.price", "l.ts", "l.received_at", "l.seq")
+
+
+def snapshot_freshness(snapshot: DataFrame, updates: DataFrame, watchlist: DataFrame,
+                       as_of=None, ttl_seconds: int = 60) -> DataFrame:
+    """Freshness of the newest accepted price per watchlist symbol.
 
     ``fresh`` when ``as_of - received_at`` is under the time-to-live, else
     ``stale`` (still served); ``unavailable`` when nothing was accepted.
+    ``as_of`` defaults to the latest arrival in ``updates``.
     """
-    rcv = distinct_updates(updates).select("seq", "received_at")
-    acc = guarded.filter(F.col("status") == "accepted").join(rcv, "seq")
-    last = acc.groupBy("symbol").agg(
-        F.max_by(F.struct("price", "ts", "received_at"), F.struct("received_at", "seq")).alias("l"))
+    last = snapshot.select("symbol", F.struct("price", "ts", "received_at").alias("l"))
     if as_of is None:
         bound = updates.agg(F.max("received_at").alias("__as_of"))
     else:
@@ -147,3 +155,9 @@ def quote_snapshot_from_guard(guarded: DataFrame, updates: DataFrame, watchlist:
               .when(age < F.lit(ttl_seconds * 1_000_000), F.lit("fresh")).otherwise(F.lit("stale")))
     return j.select("symbol", F.col("l.price").alias("price"), F.col("l.ts").alias("ts"),
                     F.col("l.received_at").alias("received_at"), status.alias("status"))
+
+
+def quote_snapshot_from_guard(guarded: DataFrame, updates: DataFrame, watchlist: DataFrame,
+                              as_of=None, ttl_seconds: int = 60) -> DataFrame:
+    """Newest accepted price per watchlist symbol with its freshness, from guarded updates."""
+    return snapshot_freshness(newest_accepted(guarded), updates, watchlist, as_of, ttl_seconds)

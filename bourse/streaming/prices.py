@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.price_guard import price_guard, quote_snapshot_from_guard
+from ..operators.price_guard import newest_accepted, price_guard, snapshot_freshness
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
 from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
@@ -43,15 +43,14 @@ def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_secon
     snap_dir = os.path.join(out_dir, "snapshot")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        acc = (batch.filter(F.col("status") == "accepted")
-               .select("symbol", "price", "ts", F.lit(batch_id).alias("batch_id"), "seq"))
-        new = acc.groupBy("symbol").agg(F.max_by(F.struct("price", "ts", "seq"), F.struct("batch_id", "seq")).alias("l"))
-        new = new.select("symbol", "l.price", "l.ts", "l.seq")
+        new = newest_accepted(batch)
         prev_path = os.path.join(snap_dir, f"batch={batch_id - 1}")
         try:
-            prev = spark.read.parquet(prev_path)
+            prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(prev_path)
             merged = prev.join(new.select("symbol"), "symbol", "left_anti").unionByName(new)
-        except Exception:
+        except Exception as exc:
+            if batch_id > 0 and "PATH_NOT_FOUND" not in str(exc):
+                raise
             merged = new
         merged.write.mode("overwrite").parquet(os.path.join(snap_dir, f"batch={batch_id}"))
 
@@ -60,16 +59,27 @@ def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_secon
     return snap_dir
 
 
+SNAPSHOT_SCHEMA = "symbol string, price double, ts timestamp, received_at timestamp, seq long"
+
+
+def latest_snapshot(spark: SparkSession, snap_dir: str) -> DataFrame:
+    """The snapshot table as of the newest committed micro-batch."""
+    df = spark.read.parquet(snap_dir)
+    last = df.agg(F.max("batch").alias("b"))
+    return df.join(F.broadcast(last), df["batch"] == last["b"]).drop("batch", "b")
+
+
 def stream_price_guard_job(spark: SparkSession, root: str) -> DataFrame:
     """Guard statuses of every update, computed by the streaming job over the landed file."""
     out = work_dir(spark, "price-guard")
     sink = run_price_guard(spark, table_path(root, "price_updates"), out)
     return spark.read.schema("seq long, symbol string, ts timestamp, price double, status string, "
-                             "good_price double").parquet(sink)
+                             "good_price double").parquet(sink).select(
+        "seq", "symbol", "ts", "price", "status", "good_price")
 
 
 def stream_quote_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    """Freshness-tagged newest accepted price per watchlist symbol, from the guarded stream."""
-    guarded = stream_price_guard_job(spark, root)
-    return quote_snapshot_from_guard(guarded, read_landed(spark, root, "price_updates"),
-                                     read_landed(spark, root, "watchlist"))
+    """Freshness-tagged newest accepted price per watchlist symbol, from the streamed snapshot table."""
+    snap_dir = run_quote_snapshot(spark, table_path(root, "price_updates"), work_dir(spark, "quote-snapshot"))
+    return snapshot_freshness(latest_snapshot(spark, snap_dir), read_landed(spark, root, "price_updates"),
+                              read_landed(spark, root, "watchlist"))

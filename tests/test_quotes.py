@@ -44,7 +44,8 @@ def test_freshness_of_newest_accepted_price(spark):
     rows = [(1, "FRESH", as_of, 10.0, 1, as_of - dt.timedelta(seconds=59)),
             (2, "STALE", as_of, 10.0, 1, as_of - dt.timedelta(seconds=60))]
     updates = spark.createDataFrame(rows, schemas.PRICE_UPDATES)
-    guarded = updates.selectExpr("seq", "symbol", "ts", "price", "'accepted' AS status", "price AS good_price")
+    guarded = updates.selectExpr("seq", "symbol", "ts", "price", "'accepted' AS status", "price AS good_price",
+                                 "received_at")
     wl = spark.createDataFrame([("FRESH", None, 1), ("STALE", None, 2), ("NONE", None, 3)], schemas.WATCHLIST)
     got = {r.symbol: r.status for r in quote_snapshot_from_guard(guarded, updates, wl, as_of=as_of).collect()}
     assert got == {"FRESH": "fresh", "STALE": "stale", "NONE": "unavailable"}

@@ -118,3 +118,17 @@ def test_live_signal_stream_equals_batch(spark, root_small, scratch):
     got = sorted(tuple(r) for r in signals.latest_signals(spark, folder).collect())
     want = sorted(tuple(r) for r in direction.live_signals_job(spark, root_small).collect())
     assert got == want
+
+
+def test_quote_snapshot_stream_equals_batch(spark, root_small, scratch):
+    from bourse.operators.price_guard import quote_snapshot_from_guard
+    from bourse.sources.landed import read_landed
+    src = split_file(os.path.join(root_small, "price_updates.parquet"), os.path.join(scratch, "in"), 3, "updates")
+    snap = prices.run_quote_snapshot(spark, src, os.path.join(scratch, "snap"), max_files_per_trigger=1)
+    updates = read_landed(spark, root_small, "price_updates")
+    wl = read_landed(spark, root_small, "watchlist")
+    got = sorted(tuple(r) for r in prices.snapshot_freshness(prices.latest_snapshot(spark, snap), updates, wl).collect())
+    guarded = prices.stream_price_guard_job(spark, root_small)
+    rcv = updates.dropDuplicates(["seq"]).select("seq", "received_at")
+    want = sorted(tuple(r) for r in quote_snapshot_from_guard(guarded.join(rcv, "seq"), updates, wl).collect())
+    assert got == want and len(got) > 0
