@@ -161,3 +161,138 @@ def quote_snapshot_from_guard(guarded: DataFrame, updates: DataFrame, watchlist:
                               as_of=None, ttl_seconds: int = 60) -> DataFrame:
     """Newest accepted price per watchlist symbol with its freshness, from guarded updates."""
     return snapshot_freshness(newest_accepted(guarded), updates, watchlist, as_of, ttl_seconds)
+
+
+# ---------------------------------------------------------------------------
+# Exact parallel backfill of the guard over a whole history.
+
+_CHUNK_FOLD = ("symbol string, chunk long, folded boolean, folded_entry double, exit_price double, "
+               "lo array<double>, hi array<double>")
+_CHUNK_GUESS = "symbol string, chunk long, entry_price double, needs_fold boolean"
+
+
+def _capture_intervals(prices: np.ndarray, limit: float):
+    """Entry prices L > 0 under which some eligible price would be accepted, as merged [lo, hi] intervals."""
+    if len(prices) == 0:
+        return [], []
+    order = np.argsort(prices / (1.0 + limit))
+    lo, hi = (prices / (1.0 + limit))[order], (prices / (1.0 - limit))[order]
+    out_lo, out_hi = [lo[0]], [hi[0]]
+    for a, b in zip(lo[1:], hi[1:]):
+        if a <= out_hi[-1]:
+            out_hi[-1] = max(out_hi[-1], b)
+        else:
+            out_lo.append(a)
+            out_hi.append(b)
+    return out_lo, out_hi
+
+
+def _chunk_fn(limit: float, rows_out: bool):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["__rcv", "seq"], kind="mergesort")
+        first = pdf.iloc[0]
+        entry = None if pd.isna(first["entry_price"]) else float(first["entry_price"])
+        kt = None if pd.isna(first["entry_ts"]) else int(first["entry_ts"])
+        ks = None if pd.isna(first["entry_seq"]) else int(first["entry_seq"])
+        status, good, (exit_price, _, _) = guard_steps(pdf, entry, kt, ks, limit)
+        if rows_out:
+            return pd.DataFrame({
+                "seq": pdf["seq"].astype("int64"), "symbol": pdf["symbol"], "ts": pdf["ts"],
+                "price": pdf["price"], "status": status,
+                "good_price": pd.Series(good).where(~np.isnan(good), None).to_numpy()})
+        eligible = (status != "null") & (status != "stale")
+        lo, hi = _capture_intervals(pdf["price"].to_numpy(dtype=float)[eligible], limit)
+        return pd.DataFrame({"symbol": [first["symbol"]], "chunk": [int(first["chunk"])], "folded": [True],
+                             "folded_entry": [entry], "exit_price": [exit_price], "lo": [lo], "hi": [hi]})
+    return fn
+
+
+def _scan_fn(margin: float = 1e-9):
+    """Walk one symbol's chunk summaries in order, carrying the accepted price.
+
+    A chunk folded with the carried price passes on its exit. A chunk none of
+    whose capture intervals (widened by ``margin``) holds the carried price
+    rejects every eligible update and passes the price on unchanged. Any other
+    chunk is marked for a fold with the carried price, and its last exit is
+    carried on as a guess so that later chunks are refolded in the same pass.
+    """
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("chunk")
+        carried = None
+        entries, needs = [], []
+        for r in pdf.itertuples():
+            entries.append(carried)
+            fe = None if pd.isna(r.folded_entry) else float(r.folded_entry)
+            ex = None if pd.isna(r.exit_price) else float(r.exit_price)
+            lo, hi = list(r.lo), list(r.hi)
+            rejects_all = len(lo) == 0 or (carried is not None and carried > 0 and not any(
+                a * (1 - margin) <= carried <= b * (1 + margin) for a, b in zip(lo, hi)))
+            if fe == carried:
+                needs.append(False)
+                carried = ex
+            elif rejects_all:
+                needs.append(False)
+            else:
+                needs.append(True)
+                carried = ex
+        return pd.DataFrame({"symbol": pdf["symbol"], "chunk": pdf["chunk"],
+                             "entry_price": entries, "needs_fold": needs})
+    return fn
+
+
+def price_guard_backfill(updates: DataFrame, limit: float = 0.20, chunk_seconds: int = 3600) -> DataFrame:
+    """Guard statuses of a whole history, computed in parallel over (symbol, time chunk) groups.
+
+    Results equal the sequential fold in arrival order. Each chunk of a
+    symbol's arrivals is one bounded group, so a symbol with a large share of
+    the updates is spread over many tasks:
+
+    * the key an update must beat (the latest event key among earlier non-NULL
+      updates) is a running maximum, carried into each chunk from a small
+      per-chunk summary;
+    * the accepted price entering each chunk is resolved by passes. Each fold
+      reports its exit price and the price intervals under which the chunk
+      would accept something. A scan over each symbol's chunk summaries (one
+      row per chunk, not per update) carries the accepted price forward:
+      through chunks folded with that price, and through chunks that provably
+      reject it (a run of rejections, such as after a real split, is crossed at
+      once). Chunks reached with a price they were not folded with are refolded
+      in the next pass, later ones from guessed prices. A fold forgets its entry
+      once it accepts an update, so guesses settle in a few passes; each pass
+      fixes at least the first unresolved chunk of every symbol, so the loop
+      always ends, and it ends only when every chunk is either folded with its
+      entry price or provably rejects it.
+    """
+    spark = updates.sparkSession
+    ship_package(spark)
+    u = (distinct_updates(updates)
+         .select("seq", "symbol", "ts", "price", F.unix_micros("ts").alias("__ts"),
+                 F.unix_micros("received_at").alias("__rcv"))
+         .withColumn("chunk", F.floor(F.col("__rcv") / F.lit(chunk_seconds * 1_000_000)).cast("long")))
+    w_chunks = Window.partitionBy("symbol").orderBy("chunk")
+    keys = (u.filter(F.col("price").isNotNull())
+            .groupBy("symbol", "chunk").agg(F.max(F.struct("__ts", "seq")).alias("k")))
+    entry_keys = (u.select("symbol", "chunk").distinct().join(keys, ["symbol", "chunk"], "left")
+                  .withColumn("ek", F.max("k").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1)))
+                  .select("symbol", "chunk", F.col("ek.__ts").alias("entry_ts"), F.col("ek.seq").alias("entry_seq")))
+    data = u.join(entry_keys, ["symbol", "chunk"]).checkpoint(eager=True)
+
+    def fold(todo: DataFrame) -> DataFrame:
+        return (data.join(todo.select("symbol", "chunk", "entry_price"), ["symbol", "chunk"])
+                .groupBy("symbol", "chunk").applyInPandas(_chunk_fn(limit, False), _CHUNK_FOLD))
+
+    def scan(summary: DataFrame) -> DataFrame:
+        return summary.groupBy("symbol").applyInPandas(_scan_fn(), _CHUNK_GUESS).checkpoint(eager=True)
+
+    summary = fold(entry_keys.select("symbol", "chunk", F.lit(None).cast("double").alias("entry_price")))
+    summary = summary.checkpoint(eager=True)
+    while True:
+        guesses = scan(summary)
+        todo = guesses.filter("needs_fold")
+        if todo.isEmpty():
+            break
+        refolded = fold(todo)
+        summary = (summary.join(todo.select("symbol", "chunk"), ["symbol", "chunk"], "left_anti")
+                   .unionByName(refolded)).checkpoint(eager=True)
+    return (data.join(guesses.select("symbol", "chunk", "entry_price"), ["symbol", "chunk"])
+            .groupBy("symbol", "chunk").applyInPandas(_chunk_fn(limit, True), GUARD_OUTPUT.rsplit(",", 1)[0]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.price_guard import jump_flags
+from ..operators.price_guard import jump_flags, price_guard_backfill
 from ..sources.landed import read_landed
 
 
@@ -13,6 +13,11 @@ def price_jump_flags_job(spark: SparkSession, root: str) -> DataFrame:
     return jump_flags(read_landed(spark, root, "price_updates"))
 
 
+def price_guard_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Guard statuses of the whole price history, computed in parallel time chunks (exact)."""
+    return price_guard_backfill(read_landed(spark, root, "price_updates"))
+
+
 # Jump flags in SQL: previous distinct update of the symbol by (ts, seq).
 PRICE_JUMP_FLAGS_SQL = """
 WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn

@@ -132,3 +132,28 @@ def test_quote_snapshot_stream_equals_batch(spark, root_small, scratch):
     rcv = updates.dropDuplicates(["seq"]).select("seq", "received_at")
     want = sorted(tuple(r) for r in quote_snapshot_from_guard(guarded.join(rcv, "seq"), updates, wl).collect())
     assert got == want and len(got) > 0
+
+
+def test_parallel_backfill_equals_sequential_replay(spark, root_small):
+    from bourse.operators.price_guard import price_guard_backfill
+    from bourse.sources.landed import read_landed
+    got = price_guard_backfill(read_landed(spark, root_small, "price_updates"), chunk_seconds=1800).toPandas()
+    want = guard_replay(pq.read_table(os.path.join(root_small, "price_updates.parquet")).to_pandas())
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        st, last = want[r.seq]
+        assert r.status == st
+        assert (r.good_price is None or np.isnan(r.good_price)) if last is None else r.good_price == pytest.approx(last)
+
+
+def test_backfill_crosses_long_rejection_runs(spark):
+    from bourse.operators.price_guard import price_guard_backfill
+    t0 = dt.datetime(2026, 6, 30, 4, 0, 0)
+    # made-up prices: a real halving at step 3 is rejected for every later chunk
+    prices_ = [100.0, 101.0, 102.0] + [51.0 + 0.1 * i for i in range(40)]
+    rows = [(i, "AAA", t0 + dt.timedelta(minutes=10 * i), p, 1, t0 + dt.timedelta(minutes=10 * i))
+            for i, p in enumerate(prices_)]
+    df = spark.createDataFrame(rows, "seq long, symbol string, ts timestamp, price double, volume long, received_at timestamp")
+    got = price_guard_backfill(df, chunk_seconds=600).orderBy("seq").collect()
+    assert [r.status for r in got[:3]] == ["accepted"] * 3
+    assert all(r.status == "rejected" and r.good_price == 102.0 for r in got[3:])
