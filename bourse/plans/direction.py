@@ -22,6 +22,7 @@ from .. import schemas
 from ..functions.numeric import missing_to_zero, safe_return
 from ..functions.signals import trade_signal
 from ..operators import indicators as ind
+from ..session import work_dir
 from ..sources.landed import read_landed
 from . import training
 from .macro import macro_snapshot
@@ -144,7 +145,7 @@ def train_and_save(spark: SparkSession, root: str, trials: int = 20, seed: int =
     The split data is checkpointed once to the shared folder, which cuts the
     lineage every trial would otherwise recompute.
     """
-    data, stats = training.direction_training_set(training.build_training_table_job(spark, root))
+    data, stats = training.direction_training_set(training.training_table_handoff(spark, root))
     data = data.checkpoint(eager=True)
     stats = stats.checkpoint(eager=True)
     trial_table, model = tune(data, trials, seed)
@@ -231,7 +232,7 @@ def tune_direction_model_job(spark: SparkSession, root: str) -> DataFrame:
 def train_direction_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Score the test rows with the best trial's fit (tuned, fitted and saved when absent)."""
     model, _ = ensure_model(spark, root)
-    data, _ = training.direction_training_set(training.build_training_table_job(spark, root))
+    data, _ = training.direction_training_set(training.training_table(*training._inputs(spark, root)))
     test = data.filter(F.col("split") == "test")
     return score(model, test).select("symbol", "date", F.col("label").cast("int").alias("label"),
                                      "prediction", "p_up")
@@ -247,6 +248,10 @@ def live_feature_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_signals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the saved model and scaler, score every watchlist symbol and write the signal table."""
     model, stats = ensure_model(spark, root)
-    return live_signals(read_landed(spark, root, "watchlist"), _stitched(spark, root),
-                        read_landed(spark, root, "macro_closes"), model, stats)
+    signals = live_signals(read_landed(spark, root, "watchlist"), _stitched(spark, root),
+                           read_landed(spark, root, "macro_closes"), model, stats)
+    path = work_dir(spark, "signals")
+    signals.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

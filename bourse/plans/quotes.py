@@ -17,6 +17,7 @@ from ..functions.numeric import is_missing, missing_to_null, safe_return
 from ..functions.signals import day_change
 from ..functions.time import in_session, local_date
 from ..operators import indicators as ind
+from ..session import work_dir
 from ..sources.landed import read_landed
 from .ingest import INTRADAY_SQL, STORED_BARS_SQL, intraday_bars, stored_bars
 
@@ -196,7 +197,10 @@ def latest_close_windows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_history_export_job(spark: SparkSession, root: str) -> DataFrame:
-    return price_history_records(stitched_job(spark, root))
+    """Records of the stitched history; they are also written as JSON lines to the shared folder."""
+    recs = price_history_records(stitched_job(spark, root)).checkpoint(eager=True)
+    recs.select("record").write.mode("overwrite").text(work_dir(spark, "price-history"))
+    return recs
 
 
 def write_price_history(spark: SparkSession, root: str, out_path: str) -> None:

@@ -16,6 +16,7 @@ from .. import schemas
 from ..operators import indicators as ind
 from ..operators.sentiment import daily_sentiment
 from ..sources import tables
+from ..session import work_dir
 from ..sources.landed import read_landed
 from .ingest import STORED_BARS_SQL, stored_bars
 from .macro import MACRO_FEATURES_SQL, MACRO_FEATURES_UNION_SQL, macro_features, macro_features_union
@@ -152,24 +153,39 @@ def _inputs(spark, root):
     return bars, read_landed(spark, root, "macro_closes"), read_landed(spark, root, "news_articles")
 
 
+def training_table_handoff(spark: SparkSession, root: str, calendar: str = "own") -> DataFrame:
+    """Build the training table, hand it over as CSV in the shared folder and read it back typed."""
+    path = work_dir(spark, f"training-csv-{calendar}")
+    write_training_csv(training_table(*_inputs(spark, root), calendar=calendar), path)
+    return read_training_csv(spark, path)
+
+
 def build_training_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return training_table(*_inputs(spark, root), calendar="own")
+    return training_table_handoff(spark, root, "own")
 
 
 def build_training_table_union_job(spark: SparkSession, root: str) -> DataFrame:
-    return training_table(*_inputs(spark, root), calendar="union")
+    return training_table_handoff(spark, root, "union")
 
 
 def ordered_split_job(spark: SparkSession, root: str) -> DataFrame:
-    return ordered_split(labelled(build_training_table_job(spark, root))).select("symbol", "date", "split")
+    return ordered_split(labelled(training_table(*_inputs(spark, root)))).select("symbol", "date", "split")
 
 
 def direction_training_set_job(spark: SparkSession, root: str) -> DataFrame:
-    return direction_training_set(build_training_table_job(spark, root))[0]
+    """Standardised training rows; the scaler statistics are saved beside the direction model."""
+    from .direction import model_dir
+    rows, stats = direction_training_set(training_table(*_inputs(spark, root)))
+    stats.write.mode("overwrite").parquet(model_dir(spark, root) + "/direction_training_scaler")
+    return rows
 
 
 def sequence_windows_job(spark: SparkSession, root: str) -> DataFrame:
-    return sequence_windows(build_training_table_job(spark, root))
+    """Forecaster windows; the per-symbol close bounds are saved for unscaling."""
+    from .direction import model_dir
+    table = training_table(*_inputs(spark, root))
+    closes_minmax(table).write.mode("overwrite").parquet(model_dir(spark, root) + "/sequence_scaler")
+    return sequence_windows(table)
 
 
 def write_training_csv(df: DataFrame, path: str) -> None:
