@@ -183,7 +183,7 @@ def direction_training_set_job(spark: SparkSession, root: str) -> DataFrame:
 def sequence_windows_job(spark: SparkSession, root: str) -> DataFrame:
     """Forecaster windows; the per-symbol close bounds are saved for unscaling."""
     from .direction import model_dir
-    table = training_table(*_inputs(spark, root))
+    table = training_table(*_inputs(spark, root)).select("symbol", "date", "close").checkpoint(eager=True)
     closes_minmax(table).write.mode("overwrite").parquet(model_dir(spark, root) + "/sequence_scaler")
     return sequence_windows(table)
 
