@@ -156,3 +156,22 @@ def technicals(df: DataFrame, col: str = "close", key="symbol", order="date",
     out = sma(out, col, sma_n, "SMA_50", key, order)
     out = pct_change(out, col, "pct_change", key, order)
     return difference(out, "RSI", "rsi_slope", key, order)
+
+
+def trailing_period(df: DataFrame, months: int | None = None, days: int | None = None, as_of=None,
+                    col: str = "date") -> DataFrame:
+    """Keep rows with ``as_of - period < col <= as_of``.
+
+    ``as_of`` defaults to the newest value of ``col`` in ``df``, attached as a
+    broadcast one-row aggregate so the bound stays a plain filter; an explicit
+    ``as_of`` becomes a literal that Spark pushes into the scan.
+    """
+    if (months is None) == (days is None):
+        raise ValueError("give exactly one of months or days")
+    if as_of is None:
+        bound = df.agg(F.max(col).alias("__as_of"))
+        tagged = df.crossJoin(F.broadcast(bound))
+    else:
+        tagged = df.withColumn("__as_of", F.lit(as_of).cast("date"))
+    start = F.add_months("__as_of", -months) if months is not None else F.date_sub("__as_of", days)
+    return tagged.filter((F.col(col) > start) & (F.col(col) <= F.col("__as_of"))).drop("__as_of")

@@ -44,13 +44,8 @@ def return_volatility(bars: DataFrame, as_of=None, months: int = 12) -> DataFram
     ``as_of`` defaults to the newest date in the bars; it is applied as a
     one-row scalar subquery, so the date filter stays a plain predicate.
     """
-    if as_of is None:
-        bound = bars.agg(F.max("date").alias("as_of"))
-        b = bars.crossJoin(F.broadcast(bound))
-    else:
-        b = bars.withColumn("as_of", F.lit(as_of).cast("date"))
-    kept = b.filter((F.col("date") > F.add_months("as_of", -months)) & (F.col("date") <= F.col("as_of")))
-    r = ind.pct_change(kept.select("symbol", "date", "close"), "close", "ret")
+    kept = ind.trailing_period(bars.select("symbol", "date", "close"), months=months, as_of=as_of)
+    r = ind.pct_change(kept, "close", "ret")
     return r.groupBy("symbol").agg(
         F.count("ret").alias("n_returns"),
         F.when(F.count("ret") >= 2, F.stddev_samp("ret")).alias("volatility"))
