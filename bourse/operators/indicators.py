@@ -163,13 +163,15 @@ def trailing_period(df: DataFrame, months: int | None = None, days: int | None =
     """Keep rows with ``as_of - period < col <= as_of``.
 
     ``as_of`` defaults to the newest value of ``col`` in ``df``, attached as a
-    broadcast one-row aggregate so the bound stays a plain filter; an explicit
-    ``as_of`` becomes a literal that Spark pushes into the scan.
+    broadcast one-row aggregate so the bound stays a plain filter. It can also
+    be a one-row DataFrame (first column taken), such as a cheap aggregate over
+    the raw input, or a literal date that Spark pushes into the scan.
     """
     if (months is None) == (days is None):
         raise ValueError("give exactly one of months or days")
-    if as_of is None:
-        bound = df.agg(F.max(col).alias("__as_of"))
+    if as_of is None or isinstance(as_of, DataFrame):
+        bound = df.agg(F.max(col).alias("__as_of")) if as_of is None else \
+            as_of.select(F.col(as_of.columns[0]).cast("date").alias("__as_of"))
         tagged = df.crossJoin(F.broadcast(bound))
     else:
         tagged = df.withColumn("__as_of", F.lit(as_of).cast("date"))

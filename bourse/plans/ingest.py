@@ -75,6 +75,15 @@ def stored_bars(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
     return latest_fetch(rows.filter(~bad_row()).repartition("symbol"))
 
 
+def newest_good_date(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """One row: the newest session among storable rows, from a partial aggregate of the landed rows.
+
+    Equal to the newest date of the stored bars, without deduplicating them.
+    """
+    rows = watchlist_rows(with_symbol(landed), watchlist).filter(~bad_row())
+    return rows.agg(F.max("date").alias("newest"))
+
+
 def quarantined_rows(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Landed rows of watchlist symbols that cannot be stored, with their missing fields."""
     rows = watchlist_rows(with_symbol(landed), watchlist)
@@ -129,8 +138,10 @@ def intraday_bars(landed_minutes: DataFrame) -> DataFrame:
 
     The completed copy is the one with the greatest volume (NULL or NaN count
     lowest); remaining ties go to the largest close, then open, high and low.
+    Minutes are exchanged once on ``symbol``; the per-minute deduplication,
+    the session candles and the per-symbol latest candle reuse it.
     """
-    m = with_symbol(landed_minutes)
+    m = with_symbol(landed_minutes).repartition("symbol")
     vol_rank = F.when(is_missing("volume"), F.lit(float("-inf"))).otherwise(F.col("volume"))
     best = F.max(F.struct(vol_rank.alias("vr"), "close", "open", "high", "low", "volume")).alias("b")
     return (m.groupBy("symbol", "ts").agg(best)

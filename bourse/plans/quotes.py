@@ -19,7 +19,7 @@ from ..functions.time import in_session, local_date
 from ..operators import indicators as ind
 from ..session import work_dir
 from ..sources.landed import read_landed
-from .ingest import INTRADAY_SQL, STORED_BARS_SQL, intraday_bars, stored_bars
+from .ingest import INTRADAY_SQL, STORED_BARS_SQL, intraday_bars, newest_good_date, stored_bars
 
 CANDLE_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 
@@ -164,8 +164,21 @@ def _candles(spark, root):
     return session_candles(intraday_bars(read_landed(spark, root, "minute_bars")))
 
 
+def newest_session(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the newest date over storable daily rows and in-session minutes.
+
+    Partial aggregates over the landed rows give the same bound as the stored
+    bars and candles without recomputing (and reshuffling) either.
+    """
+    landed, wl = read_landed(spark, root, "daily_bars"), read_landed(spark, root, "watchlist")
+    minutes = read_landed(spark, root, "minute_bars")
+    m = minutes.filter(in_session("ts")).agg(F.max(local_date("ts")).alias("d"))
+    return newest_good_date(landed, wl).crossJoin(m).select(
+        F.greatest(F.col("newest"), F.col("d")).alias("__t"))
+
+
 def stitched_job(spark: SparkSession, root: str) -> DataFrame:
-    return stitched_series(_bars(spark, root), _candles(spark, root))
+    return stitched_series(_bars(spark, root), _candles(spark, root), newest=newest_session(spark, root))
 
 
 def session_candles_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_return
 from ..operators import indicators as ind
-from .ingest import STORED_BARS_SQL, stored_bars_job
+from ..sources.landed import read_landed
+from .ingest import STORED_BARS_SQL, newest_good_date, stored_bars, stored_bars_job
 
 
 def technicals_table(bars: DataFrame) -> DataFrame:
@@ -41,8 +42,9 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
 def return_volatility(bars: DataFrame, as_of=None, months: int = 12) -> DataFrame:
     """Sample standard deviation of daily returns over the trailing window, per symbol.
 
-    ``as_of`` defaults to the newest date in the bars; it is applied as a
-    one-row scalar subquery, so the date filter stays a plain predicate.
+    ``as_of`` defaults to the newest date in the bars (or is a one-row frame
+    holding it); it is applied as a broadcast one-row value, so the date
+    filter stays a plain predicate.
     """
     kept = ind.trailing_period(bars.select("symbol", "date", "close"), months=months, as_of=as_of)
     r = ind.pct_change(kept, "close", "ret")
@@ -76,7 +78,8 @@ def latest_indicators_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_volatility_job(spark: SparkSession, root: str) -> DataFrame:
-    return return_volatility(stored_bars_job(spark, root))
+    landed, wl = read_landed(spark, root, "daily_bars"), read_landed(spark, root, "watchlist")
+    return return_volatility(stored_bars(landed, wl), as_of=newest_good_date(landed, wl))
 
 
 # Adjusted RSI in SQL for series shorter than a few thousand rows (the weights
