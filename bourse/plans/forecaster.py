@@ -5,8 +5,9 @@ round, the current weights are broadcast, every partition runs mini-batch Adam
 over its own windows in NumPy and returns its weights with its row count, and
 the weights are averaged by row count (parameter averaging, Zinkevich et al.,
 "Parallelized Stochastic Gradient Descent", 2010) in a per-position
-aggregation on executors, so the driver only ever receives one weight vector. The windows are never stored: they are
-derived from the training table inside each round's scan.
+aggregation on executors, so the driver only ever receives one weight vector.
+The windows are never stored: they are derived from the training table inside
+each round's scan.
 """
 
 from __future__ import annotations
