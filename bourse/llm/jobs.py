@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import exact_dedup, mixing, packing, sharding, simhash, token_counts, token_files
+from bourse.llm import (exact_dedup, mixing, neighbours, packing, repeats, sharding, simhash, token_counts,
+                        token_files, toxicity)
 from bourse.session import work_dir
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
+TOXIC_SCORE = 0.7
 CONTEXT_TOKENS = 4096  # longer documents don't fit the model's context
 
 
@@ -74,3 +76,27 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_token_files(documents(spark, root), vocabulary("word_bpe_49k.json"), folder)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words per document that repeat a passage of 35 words or more, and a checksum of the rest."""
+    return repeats.remove_repeats(documents(spark, root), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest vectors to every fiftieth one."""
+    return neighbours.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0, count=5)
+
+
+def held_out(id_column: str) -> Column:
+    """A third of the documents that no classifier is fitted on."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    machine = toxicity.train(docs, labels.filter(~held_out("doc_id")))
+    return toxicity.score(docs, machine).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

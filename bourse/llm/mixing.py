@@ -112,8 +112,7 @@ def mixed(docs: DataFrame, weights: dict[str, float], id_column: str = "doc_id",
 
     Rows without an id come first.
     """
-    place = mix_order(docs, weights, id_column=id_column, **options).select(
-        F.col(id_column).alias("_id"), "slot", "slot_offset").filter(F.col("_id").isNotNull())
-    place = place.select("_id", F.struct("slot", "slot_offset", "_id").alias("_place"))
-    return (docs.join(place, F.col(id_column) == F.col("_id"), "left")
-            .sort("_place").drop("_id", "_place"))
+    place = mix_order(docs, weights, id_column=id_column, **options).filter(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("placed"), F.struct("slot", "slot_offset", id_column).alias("place"))
+    return (docs.join(place, docs[id_column] == place["placed"], "left")
+            .sort(place["place"]).drop(place["placed"], place["place"]))

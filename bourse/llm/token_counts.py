@@ -68,10 +68,10 @@ class TokenCounter:
             return [len(ids) for ids in self.encode(texts, num_threads=1)]
         segments = [SEGMENT.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         distinct = set().union(*segments)
-        unseen = list(distinct - self.counts.keys())
+        unseen = list(distinct.difference(self.counts))
         if len(self.counts) + len(unseen) > self.limit:
             self.counts = dict.fromkeys(self.whole, 1)
-            unseen = list(distinct - self.counts.keys())
+            unseen = list(distinct.difference(self.counts))
         if unseen:
             self.counts.update(zip(unseen, _length(self.encode, unseen)))
         return [sum(map(self.counts.__getitem__, s)) for s in segments]

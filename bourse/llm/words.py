@@ -51,7 +51,7 @@ class WordEncoder:
             return self._encode(texts)
         words = [WORDS.findall(t) if any(c in t for c in OTHER_SEPARATORS) else t.split() for t in texts]
         distinct = set().union(*words)
-        unseen = list(distinct - self.ids.keys())
+        unseen = list(distinct.difference(self.ids))
         if len(self.ids) + len(unseen) > self.limit:
             self.ids = {}
             unseen = list(distinct)
