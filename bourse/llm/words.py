@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
-
-import numpy as np
+from array import array
+from collections.abc import Callable
 
 # Python's split() also cuts at these, which are not white space to a tokenizer.
 OTHER_SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -23,40 +24,95 @@ def drops_spaces(tokenizer) -> bool:
                for a, b in pairs for gap in (" ", "\n", "  ", "\t \r\n", " ", " "))
 
 
+# Characters that every step of the tokenizer treats alike in all Unicode versions;
+# "<", with which special tokens begin, is not among them.
+PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+").fullmatch
+
+
+def plain_split(vocabulary: str) -> Callable[[str], list[str]] | None:
+    """How the tokenizer cuts a lower-case PLAIN word into the parts that it merges.
+
+    None if it prepares words in any other way than by lower-casing and one split
+    pattern before its byte-level merges.
+    """
+    import regex
+
+    spec = json.loads(vocabulary)
+    changes = (spec["normalizer"] or {}).get("normalizers", ())
+    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", ())
+    if ([s["type"] for s in changes] != ["NFC", "Replace", "Lowercase"] or changes[1]["pattern"] != {"Regex": r"\s+"}
+            or [s["type"] for s in steps] != ["Split", "ByteLevel"] or "Regex" not in steps[0]["pattern"]
+            or (steps[0]["behavior"], steps[0]["invert"]) != ("Removed", True)
+            or steps[1]["add_prefix_space"] or steps[1]["use_regex"]):
+        return None
+    return regex.compile(steps[0]["pattern"]["Regex"]).findall
+
+
+class WordIds(dict):
+    """The ids of each word, as little-endian unsigned 32-bit integers, found when it is first asked for."""
+
+    def __init__(self, tokenizer, vocabulary: str):
+        from tokenizers import pre_tokenizers
+
+        super().__init__()
+        self.tokenizer, self.merge, self.split = tokenizer, tokenizer.model.tokenize, plain_split(vocabulary)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+        if not all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()):
+            self.split = None
+        self.parts: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.split and PLAIN(word):
+            lower = word.lower()
+            if lower.isalpha():
+                ids = self.parts.get(lower) or self.part(lower)
+            else:
+                ids = b"".join([self.parts.get(p) or self.part(p) for p in self.split(lower)])
+        else:
+            ids = as_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def part(self, part: str) -> bytes:
+        ids = self.parts[part] = as_ids([t.id for t in self.merge(part.translate(self.letters))])
+        return ids
+
+
+def as_ids(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, exactly as the tokenizer does.
 
     ``vocabulary`` is the content of a tokenizer JSON file. If white space only
-    separates words, the ids of each word are remembered, up to ``limit`` words at
-    a time; otherwise every text is encoded whole.
+    separates words, the ids of each word are remembered, for about ``limit``
+    words at a time; otherwise every text is encoded whole.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 500_000):
+    def __init__(self, vocabulary: str, limit: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = drops_spaces(self.tokenizer)
         self.limit = limit
-        self.ids: dict[str, bytes] = {}
+        self.words = WordIds(self.tokenizer, vocabulary) if drops_spaces(self.tokenizer) else None
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [as_ids(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts)
-        words = [WORDS.findall(t) if any(c in t for c in OTHER_SEPARATORS) else t.split() for t in texts]
-        distinct = set().union(*words)
-        unseen = list(distinct.difference(self.ids))
-        if len(self.ids) + len(unseen) > self.limit:
-            self.ids = {}
-            unseen = list(distinct)
-        self.ids.update(zip(unseen, self._encode(unseen)))
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        if self.words is None:
+            return self.encode_whole(texts)
+        for known in (self.words, self.words.parts):
+            if len(known) > self.limit:
+                known.clear()
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, WORDS.findall(t) if any(c in t for c in OTHER_SEPARATORS) else t.split()))
+                for t in texts]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
