@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end_id
 
     The folder is a Parquet table, so that lost tasks are repeated and half-written
     files never count. A row is a segment of whole documents with about a million
-    tokens: ``part`` and ``segment`` (its place in the order), ``doc_ids``,
+    tokens: ``part`` and ``before`` (tokens before it in the part), ``doc_ids``,
     ``n_tokens``, ``ids`` (one array of little-endian unsigned integers, of
     ``id_bytes`` bytes each) and ``ends``, the Elias-Fano coded end of each
     document in that array. Each document ends with ``end_id``; that is all a null
@@ -90,16 +90,16 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end_id
     def segments(batches):
         encoder = encoder_for(vocabulary.value)
         id_bytes = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        part, segment = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids, tokens, size, id_type = [], [], 0, None
 
         def row():
             ids = np.frombuffer(b"".join(tokens), "<u4").astype(f"<u{id_bytes}")
             ends = Boundaries.encode(np.cumsum([len(t) // 4 for t in tokens]))
-            values = [part, segment, doc_ids, size, id_bytes, ids.tobytes(), ends]
-            types = [pa.int32(), pa.int32(), pa.list_(id_type), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+            values = [part, before, doc_ids, size, id_bytes, ids.tobytes(), ends]
+            types = [pa.int32(), pa.int64(), pa.list_(id_type), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
-                                              ["part", "segment", "doc_ids", "n_tokens", "id_bytes", "ids", "ends"])
+                                              ["part", "before", "doc_ids", "n_tokens", "id_bytes", "ids", "ends"])
 
         for chunk in text_chunks(batches):
             id_type = chunk["id"].type
@@ -109,13 +109,13 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end_id
                 size += len(ids) // 4 + 1
                 if size >= SEGMENT_TOKENS:
                     yield row()
-                    doc_ids, tokens, size, segment = [], [], 0, segment + 1
+                    doc_ids, tokens, size, before = [], [], 0, before + size
         if tokens:
             yield row()
 
     (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id")
-     .mapInArrow(segments, f"part int, segment int, doc_ids array<{kind}>, n_tokens long, id_bytes int, "
+     .mapInArrow(segments, f"part int, before long, doc_ids array<{kind}>, n_tokens long, id_bytes int, "
                            "ids binary, ends binary")
      .write.option("compression", "zstd").parquet(folder))
 
@@ -131,9 +131,6 @@ def read_token_files(spark: SparkSession, folder: str, id_column: str = "doc_id"
     # One row per part, of which there are as many as tasks that wrote.
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
         "part", F.coalesce(F.sum("total").over(earlier.orderBy("part")), F.lit(0)).alias("before_part"))
-    places = (stored.select("part", "segment", "n_tokens").join(parts, "part")
-              .select("part", "segment", (F.col("before_part") + F.coalesce(F.sum("n_tokens").over(
-                  earlier.partitionBy("part").orderBy("segment")), F.lit(0))).alias("before")))
     kind = stored.schema["doc_ids"].dataType.elementType.simpleString()
 
     def documents(batches):
@@ -150,6 +147,7 @@ def read_token_files(spark: SparkSession, folder: str, id_column: str = "doc_id"
                      pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, data])],
                     ["id", "start", "n_tokens", "ids"])
 
-    return (stored.join(places, ["part", "segment"]).select("doc_ids", "id_bytes", "ids", "ends", "before")
+    return (stored.join(F.broadcast(parts), "part")
+            .select("doc_ids", "id_bytes", "ids", "ends", (F.col("before") + F.col("before_part")).alias("before"))
             .mapInArrow(documents, f"id {kind}, start long, n_tokens long, ids binary")
             .withColumnRenamed("id", id_column))
