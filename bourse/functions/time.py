@@ -49,6 +49,11 @@ def local_date(ts, offset: str = EXCHANGE_OFFSET) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def utc_date(ts) -> Column:
+    """UTC calendar date of an instant, whatever the session's zone."""
+    return local_date(ts, "+00:00")
+
+
 def in_session(ts, start: str = SESSION_START, end: str = SESSION_END,
                offset: str = EXCHANGE_OFFSET) -> Column:
     """True when the local time of day lies in [start, end], to the microsecond.
@@ -76,12 +81,13 @@ def parse_feed_time(text) -> Column:
     ss = F.regexp_extract(c, pattern, 6)
     zone = F.regexp_extract(c, pattern, 7)
     matched = c.rlike(pattern)
-    local = F.try_to_timestamp(
-        F.format_string("%s-%s-%02d %02d:%s:%s", year, F.initcap(mon),
-                        day.cast("int"), hh.cast("int"), mi, ss),
-        F.lit("yyyy-MMM-dd HH:mm:ss"))
+    # Only the date is parsed, so the session's zone has no say in the instant.
+    date = F.try_to_timestamp(F.format_string("%s-%s-%02d 12", year, F.initcap(mon), day.cast("int")),
+                              F.lit("yyyy-MMM-dd HH")).cast("date")
+    clock = [part.cast("int") for part in (hh, mi, ss)]
+    valid = date.isNotNull() & (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
     offset_s = F.when(zone.isin("GMT", "UT", "Z"), F.lit(0)).otherwise(
         (F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
         * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 4, 2).cast("int") * 60))
-    instant = F.timestamp_seconds(F.unix_seconds(local) - offset_s)
-    return F.when(matched & local.isNotNull(), instant)
+    seconds = F.unix_date(date).cast("long") * 86_400 + clock[0] * 3600 + clock[1] * 60 + clock[2]
+    return F.when(matched & valid, F.timestamp_seconds(seconds - offset_s))

@@ -109,25 +109,27 @@ def _guard_fn(limit: float):
     return fn
 
 
-def price_guard(updates: DataFrame, limit: float = 0.20, dedupe_delay: str = "2 hours") -> DataFrame:
+def price_guard(updates: DataFrame, limit: float = 0.20) -> DataFrame:
     """Guard statuses of a (streaming or batch) frame of price updates.
 
-    On a stream, redelivered copies are removed by ``dropDuplicatesWithinWatermark``
-    on arrival time, then the stateful fold runs per symbol. Output mode is
-    append: each update is emitted once with its status.
+    On a stream, every update is emitted with its status, however late it comes. A
+    redelivered copy can't pass the key of its original and so changes nothing; it
+    is emitted again, and ``first_statuses`` keeps the original's row.
     """
     ship_package(updates.sparkSession)
-    src = updates
-    if updates.isStreaming:
-        src = updates.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
-    else:
-        src = distinct_updates(updates)
+    src = updates if updates.isStreaming else distinct_updates(updates)
     prepared = src.select("seq", "symbol", "ts", "price", "received_at",
                           F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
     return prepared.groupBy("symbol").applyInPandasWithState(
         _guard_fn(limit), GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def first_statuses(emitted: DataFrame) -> DataFrame:
+    """One row per seq of guarded micro-batches (column ``batch``): the one emitted first."""
+    rest = [c for c in emitted.columns if c not in ("seq", "batch")]
+    return emitted.groupBy("seq").agg(F.min_by(F.struct(*rest), "batch").alias("first")).select("seq", "first.*")
+
+
 def newest_accepted(guarded: DataFrame) -> DataFrame:
     """Per symbol, the last accepted update in arrival order: price, ts, received_at, seq."""
     acc = guarded.filter(F.col("status") == "accepted")

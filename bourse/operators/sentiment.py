@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ..session import ship_package
 from ..functions.signals import signed_sentiment
+from ..functions.time import utc_date
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -146,7 +147,7 @@ def unscored(news: DataFrame, zero_is_unscored: bool = True) -> DataFrame:
 def daily_sentiment(news: DataFrame) -> DataFrame:
     """Mean stored score per symbol and UTC calendar day; zeros count, NULLs do not."""
     return (news.filter(F.col("published_date").isNotNull())
-            .groupBy("symbol", F.to_date("published_date").alias("date"))
+            .groupBy("symbol", utc_date("published_date").alias("date"))
             .agg(F.avg("sentiment_score").alias("daily_sentiment")))
 
 

@@ -36,6 +36,8 @@ SEARCH_SPACE = {
     "subsample": (0.6, 1.0),
     "feature_fraction": (0.6, 1.0),
 }
+# Settings of a fit for which no search was made.
+DEFAULT_SETTINGS = {"n_trees": 100, "learning_rate": 0.05, "max_depth": 4, "subsample": 0.8, "feature_fraction": 0.8}
 TRIAL_SCHEMA = ("trial int, n_trees int, learning_rate double, max_depth int, subsample double, "
                 "feature_fraction double, accuracy double, is_best boolean")
 
@@ -69,38 +71,54 @@ def _as_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("fv", array_to_vector("features")).withColumn("label", F.col("label").cast("double"))
 
 
+def fit(train: DataFrame, settings: dict, seed: int = 42) -> GBTClassificationModel:
+    """One model with the given settings."""
+    rows = _as_vectors(train).select("fv", "label").persist()
+    try:
+        return classifier(settings, seed).fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def accuracy(predictions: DataFrame) -> float:
     """Share of rows whose predicted class equals the label."""
     row = predictions.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     return float(row["a"]) if row["a"] is not None else 0.0
 
 
-def tune(data: DataFrame, trials: int = 20, seed: int = 42, parallelism: int = 8):
+def tune(data: DataFrame, trials: int = 20, seed: int = 42, parallelism: int | None = None, folder: str | None = None):
     """Fit every trial on 'train' rows and score it on 'test' rows.
 
-    Returns the trial table (one row per trial, the best flagged: highest
-    accuracy, lowest trial on ties) and the fitted model of the best trial.
+    All trials start at once unless ``parallelism`` limits them, those with the
+    most trees first. Each is saved under ``folder`` when it ends, and a repeated
+    search of the same ``folder`` only runs the missing ones. Returns the trial
+    table (one row per trial, the best flagged: highest accuracy, lowest trial on
+    ties) and the fitted model of the best trial.
     """
     spark = data.sparkSession
+    folder = folder or work_dir(spark, "direction-search")
     d = _as_vectors(data).select("fv", "label", "split").persist()
-    d.count()
-    train = d.filter(F.col("split") == "train")
-    test = d.filter(F.col("split") == "test")
+    train, test = (d.filter(F.col("split") == s) for s in ("train", "test"))
     params = draw_trials(trials, seed)
 
     def run(p):
-        model = classifier(p, seed).fit(train)
-        return p["trial"], accuracy(model.transform(test)), model
+        path = os.path.join(folder, f"seed={seed}-trial={p['trial']}")
+        if not _exists(spark, os.path.join(path, "accuracy", "_SUCCESS")):
+            model = classifier(p, seed).fit(train)
+            model.write().overwrite().save(os.path.join(path, "model"))
+            spark.createDataFrame([(accuracy(model.transform(test)),)], "accuracy double").write.mode(
+                "overwrite").parquet(os.path.join(path, "accuracy"))
+        return p["trial"], spark.read.parquet(os.path.join(path, "accuracy")).first()[0], path
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, params))
+        with ThreadPoolExecutor(max_workers=parallelism or max(1, trials)) as pool:
+            results = sorted(pool.map(run, sorted(params, key=lambda p: -p["n_trees"])))
     finally:
         d.unpersist()
     best = max(results, key=lambda r: (r[1], -r[0]))
     rows = [(p["trial"], p["n_trees"], p["learning_rate"], p["max_depth"], p["subsample"],
              p["feature_fraction"], acc, t == best[0]) for p, (t, acc, _) in zip(params, results)]
-    return spark.createDataFrame(rows, TRIAL_SCHEMA), best[2]
+    return spark.createDataFrame(rows, TRIAL_SCHEMA), GBTClassificationModel.load(os.path.join(best[2], "model"))
 
 
 def score(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -118,7 +136,7 @@ def model_dir(spark: SparkSession, root: str) -> str:
     """Where the models trained on ``root`` live: ``bourse.model.dir`` or the checkpoint folder."""
     base = spark.conf.get("bourse.model.dir", None) or os.path.join(
         spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir(), "models")
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(base, digest)
 
 
@@ -139,28 +157,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def train_and_save(spark: SparkSession, root: str, trials: int = 20, seed: int = 42):
-    """Tune, keep the best trial's fit (train rows, seed 42) and save it with the scaler.
+def training_mark(data: DataFrame) -> str:
+    """Identifies the rows of a training set, whatever their order."""
+    row = data.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*data.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1] or 0}".replace("--", "-n")
 
-    The split data is checkpointed once to the shared folder, which cuts the
-    lineage every trial would otherwise recompute.
-    """
+
+def _training_set(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, str]:
+    """The split rows and scaler, written once to the shared folder, and the folder of their models."""
     data, stats = training.direction_training_set(training.training_table_handoff(spark, root))
-    data = data.checkpoint(eager=True)
-    stats = stats.checkpoint(eager=True)
-    trial_table, model = tune(data, trials, seed)
-    path = model_dir(spark, root)
+    data, stats = data.checkpoint(eager=True), stats.checkpoint(eager=True)
+    return data, stats, os.path.join(model_dir(spark, root), training_mark(data))
+
+
+def search_and_save(spark: SparkSession, root: str, trials: int = 20, seed: int = 42) -> DataFrame:
+    """Search the settings and save the best trial's fit with its scaler; returns the trials."""
+    data, stats, path = _training_set(spark, root)
+    trial_table, model = tune(data, trials, seed, folder=os.path.join(path, "search"))
     save_direction_model(model, stats, path)
-    trial_table.write.mode("overwrite").parquet(os.path.join(path, "direction_trials"))
-    return trial_table, model, stats, data
+    return trial_table
 
 
-def ensure_model(spark: SparkSession, root: str):
-    """Load the saved direction model for ``root``, training and saving it first if absent."""
-    path = model_dir(spark, root)
-    if not _exists(spark, os.path.join(path, "direction_model")):
-        train_and_save(spark, root)
-    return load_direction_model(spark, path)
+def fitted_model(spark: SparkSession, root: str, seed: int = 42):
+    """The direction model for the present data, its scaler and the split rows.
+
+    A model is saved under a mark of the rows it was fitted on, so new data get a
+    new fit. Without a search on these rows, one model is fitted with
+    DEFAULT_SETTINGS. Its accuracy on the test rows is saved beside it.
+    """
+    data, stats, path = _training_set(spark, root)
+    if not _exists(spark, os.path.join(path, "direction_scaler", "_SUCCESS")):
+        model = fit(data.filter(F.col("split") == "train"), DEFAULT_SETTINGS, seed)
+        save_direction_model(model, stats, path)
+    model, stats = load_direction_model(spark, path)
+    if not _exists(spark, os.path.join(path, "accuracy", "_SUCCESS")):
+        tested = accuracy(model.transform(_as_vectors(data.filter(F.col("split") == "test"))))
+        spark.createDataFrame([(tested,)], "accuracy double").write.mode("overwrite").parquet(os.path.join(path, "accuracy"))
+    return model, stats, data
 
 
 # ---------------------------------------------------------------------------
@@ -226,13 +259,12 @@ def live_signals(watchlist: DataFrame, stitched: DataFrame, macro: DataFrame,
 
 
 def tune_direction_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return train_and_save(spark, root)[0]
+    return search_and_save(spark, root)
 
 
 def train_direction_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the test rows with the best trial's fit (tuned, fitted and saved when absent)."""
-    model, _ = ensure_model(spark, root)
-    data, _ = training.direction_training_set(training.training_table(*training._inputs(spark, root)))
+    """Score the test rows with the model fitted on the training rows; its accuracy is saved with it."""
+    model, _, data = fitted_model(spark, root)
     test = data.filter(F.col("split") == "test")
     return score(model, test).select("symbol", "date", F.col("label").cast("int").alias("label"),
                                      "prediction", "p_up")
@@ -249,7 +281,7 @@ def live_feature_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def live_signals_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the saved model and scaler, score every watchlist symbol and write the signal table."""
-    model, stats = ensure_model(spark, root)
+    model, stats, _ = fitted_model(spark, root)
     signals = live_signals(read_landed(spark, root, "watchlist"), _stitched(spark, root),
                            read_landed(spark, root, "macro_closes"), model, stats)
     path = work_dir(spark, "signals")

@@ -18,6 +18,7 @@ from .. import schemas
 from ..functions.numeric import is_missing
 from ..functions.symbols import column_to_symbol, to_symbol
 from ..sources import tables
+from ..session import work_dir
 from ..sources.landed import read_landed
 
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -185,12 +186,15 @@ def run_daily_ingest(spark: SparkSession, root: str, warehouse: str) -> dict:
 
     Creates ``bars`` if missing, writes bad rows to ``bars_quarantine``, upserts
     the good rows (incoming wins), and writes per-symbol ``ingest_counts``.
-    Rerunning on the same landed files leaves ``bars`` unchanged.
+    Rerunning on the same landed files leaves ``bars`` unchanged. A download
+    without a usable bar is rejected before anything is written.
     """
     tables.create_table(spark, warehouse, "bars", schemas.BARS)
     landed = read_landed(spark, root, "daily_bars")
     wl = read_landed(spark, root, "watchlist")
     incoming = stored_bars(landed, wl)
+    if incoming.isEmpty():
+        raise ValueError("daily download: no usable bar of a watchlist symbol")
     existing = tables.read_table(spark, warehouse, "bars", schemas.BARS)
     merged = upsert(existing, incoming)
     bars_path = tables.write_table(spark, merged, warehouse, "bars")
@@ -221,6 +225,31 @@ def run_intraday_ingest(spark: SparkSession, root: str, warehouse: str) -> dict:
     return {"intraday": tables.write_table(spark, intraday_bars(minutes), warehouse, "intraday")}
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """Where the stored tables live: ``bourse.warehouse.dir``, or a new folder beside the checkpoints."""
+    return spark.conf.get("bourse.warehouse.dir", None) or work_dir(spark, "warehouse")
+
+
+def ingest_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the landed daily bars with quarantine and counts; returns the stored table."""
+    warehouse = _warehouse(spark)
+    run_daily_ingest(spark, root, warehouse)
+    return tables.read_table(spark, warehouse, "bars", schemas.BARS)
+
+
+def ingest_vendor_download_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the wide vendor download with quarantine; returns the stored bars of its tickers and dates."""
+    warehouse = _warehouse(spark)
+    run_vendor_ingest(spark, root, warehouse)
+    keys = vendor_download_job(spark, root).select("symbol", "date")
+    return tables.read_table(spark, warehouse, "bars", schemas.BARS).join(keys, ["symbol", "date"], "left_semi")
+
+
+def ingest_minute_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the intraday table; returns it as stored."""
+    return spark.read.parquet(run_intraday_ingest(spark, root, _warehouse(spark))["intraday"])
+
+
 def missing_sql(col: str) -> str:
     """SQL test for NULL or NaN that does not depend on Parquet statistics."""
     return f"({col} IS NULL OR CAST({col} AS VARCHAR) IN ('nan', '-nan', 'NaN'))"

@@ -23,13 +23,10 @@ INDEX = "nifty50"
 
 
 def require_rows(df: DataFrame, min_rows: int, what: str) -> DataFrame:
-    """Fail the job lazily when ``df`` holds fewer than ``min_rows`` rows."""
-    n = df.agg(F.count(F.lit(1)).alias("__n"))
-    checked = df.crossJoin(F.broadcast(n))
-    return checked.filter(
-        F.when(F.col("__n") < min_rows,
-               F.raise_error(F.lit(f"{what}: fewer than {min_rows} rows"))).otherwise(F.lit(True))
-    ).drop("__n")
+    """``df`` itself; a batch with fewer than ``min_rows`` rows, or none, is an error."""
+    if len(df.take(min_rows)) < min_rows:
+        raise ValueError(f"{what}: fewer than {min_rows} rows")
+    return df
 
 
 def valid_closes(macro: DataFrame, instruments=MODEL_INSTRUMENTS) -> DataFrame:

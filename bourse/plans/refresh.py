@@ -15,14 +15,15 @@ from ..sources.landed import read_landed
 from . import direction, forecaster, ingest, news, training
 
 
-def run_end_of_day(spark: SparkSession, root: str, warehouse: str, trials: int = 20, rounds: int = 1) -> DataFrame:
+def run_end_of_day(spark: SparkSession, root: str, warehouse: str, trials: int = 0, rounds: int = 1) -> DataFrame:
     """Run the whole nightly chain over landed files under ``root``; outputs go under ``warehouse``.
 
     1. upsert landed daily bars into ``bars`` (bad rows quarantined, counts written);
     2. append new feed articles to ``news_articles`` as unscored;
     3. write returned classifications onto the stored articles;
     4. rebuild the training table and hand it over as CSV (read back with its schema);
-    5. tune and fit the direction model and save it with its scaler statistics;
+    5. fit the direction model, after a search of its settings if ``trials`` are asked for, and save it
+       with its scaler statistics;
     6. train the next-close forecaster and save it with its per-symbol scaler.
 
     Returns one row per step with the rows it produced and where they went.
@@ -49,11 +50,13 @@ def run_end_of_day(spark: SparkSession, root: str, warehouse: str, trials: int =
 
     data, stats = training.direction_training_set(table)
     data, stats = data.checkpoint(eager=True), stats.checkpoint(eager=True)
-    trial_table, model = direction.tune(data, trials)
+    train, test = (data.filter(F.col("split") == part) for part in ("train", "test"))
+    model = (direction.tune(data, trials)[1] if trials
+             else direction.fit(train, direction.DEFAULT_SETTINGS))
+    accuracy = direction.accuracy(direction.score(model, test))
     model_path = os.path.join(warehouse, "models")
     direction.save_direction_model(model, stats, model_path)
-    best = trial_table.filter("is_best").first()
-    steps.append(("direction_model", trial_table.count(), model_path))
+    steps.append(("direction_model", train.count(), model_path))
 
     weights, losses = forecaster.train_forecaster(training.sequence_windows(table), rounds=rounds)
     forecaster.save_forecaster(spark, weights, training.closes_minmax(table), model_path)
@@ -61,7 +64,7 @@ def run_end_of_day(spark: SparkSession, root: str, warehouse: str, trials: int =
 
     rows = [(name, int(n), p) for name, n, p in steps]
     out = spark.createDataFrame(rows, "step string, rows long, location string")
-    return out.withColumn("validation_accuracy", F.lit(float(best["accuracy"]) if best else None))
+    return out.withColumn("validation_accuracy", F.lit(accuracy))
 
 
 def end_of_day_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,116 +1,68 @@
 """Streaming session candles from one-minute bars.
 
-Minutes arrive in table order. Per symbol the state keeps
-its session in progress: that session's in-session minutes (at most one per
-minute, the completed copy of a minute sent twice), which bounds state by one
-session per symbol. Every micro-batch emits the updated candle of each touched
-session, so the open session is visible before it ends.
+Minutes arrive in any order, days apart. Every micro-batch stores its minutes by
+exchange day and computes the candles of the sessions it touches anew, from all
+their stored minutes. So a late minute counts like any other, the open session is
+visible before it ends, and a repeated batch only rewrites its own folder.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions.numeric import is_missing
 from ..functions.symbols import to_symbol
-from ..functions.time import in_session, local_date
-from ..session import ship_package, work_dir
+from ..functions.time import local_date
+from ..plans.ingest import intraday_bars
+from ..plans.quotes import session_candles
+from ..session import work_dir
 from ..sources.landed import table_path
 from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
-CANDLE_OUTPUT = ("symbol string, date date, open double, high double, low double, close double, "
-                 "volume long, minutes int")
-MINUTE_STATE = ("day int, ts array<long>, open array<double>, high array<double>, low array<double>, "
-                "close array<double>, volume array<double>")
+CANDLES = ("symbol string, date date, open double, high double, low double, close double, "
+           "volume long, minutes int, batch int")
+STORED_MINUTES = T.StructType(schemas.LANDED_MINUTE_BARS.fields + [
+    T.StructField("batch", T.IntegerType()), T.StructField("day", T.DateType())])
 
 
-def _better(a: pd.DataFrame) -> pd.DataFrame:
-    """Keep the completed copy of each minute: greatest volume (missing lowest), then close, open, high, low."""
-    vr = a["volume"].where(~a["volume"].isna(), -np.inf)
-    a = a.assign(__vr=vr).sort_values(["ts", "__vr", "close", "open", "high", "low"], kind="mergesort")
-    return a.drop_duplicates("ts", keep="last").drop(columns="__vr")
-
-
-def _candle(symbol, date, m: pd.DataFrame) -> dict:
-    vol = m["volume"].where(~m["volume"].isna(), 0.0)
-    return {"symbol": symbol, "date": date, "open": m["open"].iloc[0], "high": m["high"].max(),
-            "low": m["low"].min(), "close": m["close"].iloc[-1], "volume": int(vol.sum()), "minutes": len(m)}
-
-
-def _candle_fn():
-    cols = ["ts", "open", "high", "low", "close", "volume"]
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (symbol,) = key
-        new = pd.concat(list(batches), ignore_index=True)
-        cur_day, cur = None, None
-        if state.exists:
-            saved = state.get
-            cur_day = saved[0]
-            cur = pd.DataFrame({c: list(v) for c, v in zip(cols, saved[1:])})
-        out = []
-        for day, rows in new.groupby("day", sort=True):
-            if cur_day is not None and day < cur_day:
-                continue  # a session older than the one in progress: already final
-            if cur_day is not None and day == cur_day:
-                rows = pd.concat([cur, rows[cols]], ignore_index=True)
-            cur_day, cur = int(day), _better(rows[cols])
-            out.append(_candle(symbol, pd.Timestamp(cur_day, unit="D").date(), cur))
-        if cur_day is not None:
-            state.update((cur_day, *[cur[c].tolist() for c in cols]))
-        if out:
-            yield pd.DataFrame(out)
-    return fn
-
-
-def session_candle_stream(minutes: DataFrame) -> DataFrame:
-    """Updated candles of the sessions touched by each micro-batch (append of updates).
-
-    State per symbol holds only the session in progress, so it is bounded by
-    one session's minutes whatever the order of symbols in the input; a minute
-    of a session older than the one in progress is ignored.
-    """
-    ship_package(minutes.sparkSession)
-    m = (minutes.withColumn("symbol", to_symbol("ticker"))
-         .filter(in_session("ts"))
-         .withColumn("day", F.datediff(local_date("ts"), F.lit("1970-01-01").cast("date")))
-         .select("symbol", "day", F.unix_micros("ts").alias("ts"), "open", "high", "low", "close",
-                 F.when(~is_missing("volume"), F.col("volume")).alias("volume")))
-    return m.groupBy("symbol").applyInPandasWithState(
-        _candle_fn(), CANDLE_OUTPUT, MINUTE_STATE, "append", GroupStateTimeout.NoTimeout)
+def update_candles(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the minutes of a micro-batch and write the candles of the sessions it touches."""
+    spark, store = batch.sparkSession, os.path.join(out_dir, "minutes")
+    (batch.withColumn("day", local_date("ts")).write.mode("overwrite").partitionBy("day")
+     .parquet(os.path.join(store, f"batch={batch_id}")))
+    stored = spark.read.schema(STORED_MINUTES).parquet(store).filter(F.col("batch") <= batch_id)
+    stored = stored.withColumn("symbol", to_symbol("ticker"))
+    # A batch has few exchange days; they prune the folders that are read.
+    touched = stored.filter(F.col("batch") == batch_id).select("symbol", "day").distinct()
+    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    minutes = stored.filter(F.col("day").isin(days)).join(touched, ["symbol", "day"], "left_semi")
+    (session_candles(intraday_bars(minutes.drop("symbol", "day", "batch"))).write.mode("overwrite")
+     .parquet(os.path.join(out_dir, "candles", f"batch={batch_id}")))
 
 
 def run_session_candles(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Stream candles into ``out_dir/candles``, one folder per micro-batch (rewritten on replay)."""
     stream = read_stream(spark, source, schemas.LANDED_MINUTE_BARS, max_files_per_trigger)
-    sink = os.path.join(out_dir, "candles")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(sink, f"batch={batch_id}"))
-
-    run_available(session_candle_stream(stream).writeStream.foreachBatch(write).outputMode("append"),
+    run_available(stream.writeStream.foreachBatch(lambda batch, batch_id: update_candles(batch, batch_id, out_dir)),
                   os.path.join(out_dir, "_checkpoint"))
-    return sink
+    return os.path.join(out_dir, "candles")
 
 
-def current_candles(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest emitted candle per (symbol, date)."""
+def current_candles(spark: SparkSession, sink: str, last_batch: int | None = None) -> DataFrame:
+    """The newest candle per (symbol, date), as of ``last_batch`` or now."""
     try:
-        emitted = spark.read.parquet(sink)
+        emitted = spark.read.schema(CANDLES).parquet(sink)
     except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], CANDLE_OUTPUT)
+        emitted = spark.createDataFrame([], CANDLES)
+    if last_batch is not None:
+        emitted = emitted.filter(F.col("batch") <= last_batch)
     cols = ["open", "high", "low", "close", "volume", "minutes"]
     return emitted.groupBy("symbol", "date").agg(F.max_by(F.struct(*cols), "batch").alias("c")).select(
         "symbol", "date", *[F.col(f"c.{c}").alias(c) for c in cols])

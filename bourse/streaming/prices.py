@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.price_guard import newest_accepted, price_guard, snapshot_freshness
+from ..operators.price_guard import GUARD_OUTPUT, first_statuses, newest_accepted, price_guard, snapshot_freshness
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
 from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
@@ -18,18 +18,26 @@ def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float
                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Guard the price updates landed under ``source`` into ``out_dir``.
 
-    ``out_dir/guarded`` receives every update with its status (append mode);
+    ``out_dir/guarded`` receives every update with its status, one folder per micro-batch;
     ``out_dir/_checkpoint`` holds offsets and per-symbol state, so a rerun after
     a stop neither loses nor repeats updates.
     """
     stream = read_stream(spark, source, schemas.PRICE_UPDATES, max_files_per_trigger)
     guarded = price_guard(stream, limit)
     sink = os.path.join(out_dir, "guarded")
-    writer = guarded.writeStream.format("parquet").option("path", sink).outputMode("append")
-    run_available(writer, os.path.join(out_dir, "_checkpoint"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+
+    run_available(guarded.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
     return sink
 
 
+def guarded_updates(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per update of a guarded stream."""
+    return first_statuses(spark.read.schema(f"{GUARD_OUTPUT}, batch int").parquet(sink))
+
+
 def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_seconds: int = 60,
                        limit: float = 0.20, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
     """Keep the newest accepted price per symbol in ``out_dir/snapshot``, one version per micro-batch.
@@ -43,7 +51,9 @@ def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_secon
     snap_dir = os.path.join(out_dir, "snapshot")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = newest_accepted(batch)
+        folder = os.path.join(out_dir, "newest", f"batch={batch_id}")
+        newest_accepted(batch).write.mode("overwrite").parquet(folder)  # the stateful fold runs once
+        new = spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)
         prev_path = os.path.join(snap_dir, f"batch={batch_id - 1}")
         try:
             prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(prev_path)
@@ -73,9 +83,7 @@ def stream_price_guard_job(spark: SparkSession, root: str) -> DataFrame:
     """Guard statuses of every update, computed by the streaming job over the landed file."""
     out = work_dir(spark, "price-guard")
     sink = run_price_guard(spark, table_path(root, "price_updates"), out)
-    return spark.read.schema("seq long, symbol string, ts timestamp, price double, status string, "
-                             "good_price double").parquet(sink).select(
-        "seq", "symbol", "ts", "price", "status", "good_price")
+    return guarded_updates(spark, sink).select("seq", "symbol", "ts", "price", "status", "good_price")
 
 
 def stream_quote_snapshot_job(spark: SparkSession, root: str) -> DataFrame:

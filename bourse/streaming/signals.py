@@ -1,10 +1,11 @@
 """Streaming live signals: recompute the signal of symbols whose minutes changed.
 
-Minute bars are appended to an intraday store, one folder per micro-batch. The
-first batch computes every watchlist symbol's signal; later batches recompute
-only the symbols present in the batch, from all their stored minutes, the
-static daily bars and market data, and the saved direction model, and replace
-those rows in the signal table (one committed folder per batch).
+Every micro-batch updates the session candles it touches. The first batch
+computes every watchlist symbol's signal; later ones recompute the symbols in the
+batch from their candles, the daily bars, market data and the saved direction
+model, and replace their rows in the signal table (one folder per batch). When the
+newest session moves on, so does the history that signals are based on, and all
+symbols are computed anew.
 """
 
 from __future__ import annotations
@@ -13,70 +14,53 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.symbols import to_symbol
-from ..functions.time import local_date
-from ..plans.direction import ensure_model, live_signals
-from ..plans.ingest import intraday_bars, stored_bars
-from ..plans.quotes import session_candles, stitched_series
+from ..plans.direction import fitted_model, live_signals
+from ..plans.ingest import stored_bars
+from ..plans.quotes import stitched_series
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
+from .candles import current_candles, update_candles
 from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def run_signal_stream(spark: SparkSession, root: str, out_dir: str,
                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, source: str | None = None) -> str:
     """Keep ``out_dir/signals/batch=N`` current as minute bars stream in; returns the signals folder."""
-    model, stats = ensure_model(spark, root)
+    model, stats = fitted_model(spark, root)[:2]
     minutes = read_stream(spark, source or table_path(root, "minute_bars"), schemas.LANDED_MINUTE_BARS,
                           max_files_per_trigger)
     watchlist = read_landed(spark, root, "watchlist")
-    bars = stored_bars(read_landed(spark, root, "daily_bars"), watchlist)
     macro = read_landed(spark, root, "macro_closes")
-    store = os.path.join(out_dir, "intraday")
-    signals = os.path.join(out_dir, "signals")
+    bars_path = work_dir(spark, "signal-bars")
+    stored_bars(read_landed(spark, root, "daily_bars"), watchlist).write.parquet(bars_path)
+    bars = spark.read.parquet(bars_path)
+    last_bar = bars.agg(F.max("date")).first()[0]
+    sink, signals = os.path.join(out_dir, "candles"), os.path.join(out_dir, "signals")
+
+    def newest_session(last_batch: int):
+        newest = current_candles(spark, sink, last_batch).agg(F.max("date")).first()[0]
+        return max((d for d in (newest, last_bar) if d is not None), default=None)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("day", local_date("ts"))
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(store, f"batch={batch_id}"))
-        # Only the latest session of a symbol can change its signal, so stored
-        # minutes before this batch's earliest session are never re-read.
-        first_day = batch.agg(F.min("day")).first()[0]
-        stored_schema = T.StructType(schemas.LANDED_MINUTE_BARS.fields + [
-            T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
-        seen = spark.read.schema(stored_schema).parquet(store).filter(
-            (F.col("batch") <= batch_id) & (F.col("day") >= F.lit(first_day))).drop("batch", "day")
-        previous = _read_or_none(spark, os.path.join(signals, f"batch={batch_id - 1}")) if batch_id > 0 else None
-        if previous is None:
-            targets = watchlist.select("symbol")
-        else:
-            targets = batch.select(to_symbol("ticker").alias("symbol")).distinct()
-        if first_day is None:
-            targets = targets.limit(0) if previous is not None else targets
-        wl = watchlist.join(targets, "symbol", "left_semi")
-        m = seen.withColumn("__s", to_symbol("ticker")).join(
-            targets.withColumnRenamed("symbol", "__s"), "__s", "left_semi").drop("__s")
-        b = bars.join(targets, "symbol", "left_semi")
-        candles_seen = session_candles(intraday_bars(seen))
-        newest = (bars.select("date").unionByName(candles_seen.select("date"))
-                  .agg(F.max("date").alias("__t")))
-        fresh = live_signals(wl, stitched_series(b, session_candles(intraday_bars(m)), newest=newest),
-                             macro, model, stats)
-        if previous is not None:
-            fresh = previous.join(fresh.select("symbol"), "symbol", "left_anti").unionByName(fresh)
+        batch = batch.persist()
+        update_candles(batch, batch_id, out_dir)
+        newest = newest_session(batch_id)
+        targets = watchlist.select("symbol")
+        partly = batch_id > 0 and newest_session(batch_id - 1) == newest
+        if partly:
+            targets = targets.join(batch.select(to_symbol("ticker").alias("symbol")), "symbol", "left_semi")
+        series = stitched_series(bars.join(targets, "symbol", "left_semi"),
+                                 current_candles(spark, sink, batch_id).join(targets, "symbol", "left_semi"),
+                                 newest=spark.range(1).select(F.lit(newest).cast("date").alias("__t")))
+        fresh = live_signals(watchlist.join(targets, "symbol", "left_semi"), series, macro, model, stats)
+        if partly:
+            before = spark.read.parquet(os.path.join(signals, f"batch={batch_id - 1}"))
+            fresh = before.join(targets.select(F.upper("symbol").alias("symbol")), "symbol", "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(os.path.join(signals, f"batch={batch_id}"))
+        batch.unpersist()
 
     run_available(minutes.writeStream.foreachBatch(update), os.path.join(out_dir, "_checkpoint"))
     return signals

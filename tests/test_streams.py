@@ -67,7 +67,7 @@ def test_price_guard_stream_with_restart_equals_replay(spark, root_small, scratc
     for f in sorted(os.listdir(src))[2:]:
         os.link(os.path.join(src, f), os.path.join(first, f))
     sink = prices.run_price_guard(spark, first, out, max_files_per_trigger=1)
-    got = spark.read.parquet(sink).toPandas()
+    got = prices.guarded_updates(spark, sink).toPandas()
     want = guard_replay(pq.read_table(os.path.join(root_small, "price_updates.parquet")).to_pandas())
     assert len(got) == len(want) and got["seq"].is_unique
     for r in got.itertuples():
