@@ -31,7 +31,10 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def without_spaces(text: str) -> Column:
     """The text without ASCII white space (space, tab, line feed, vertical tab, form feed, carriage return)."""
-    return F.translate(text, " \t\n\x0b\x0c\r", "")
+    found = F.col(text)
+    for space in " \t\n\x0b\x0c\r":
+        found = F.replace(found, F.lit(space), F.lit(""))
+    return found
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
