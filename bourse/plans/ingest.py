@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -104,6 +104,29 @@ def ingest_counts(landed: DataFrame, watchlist: DataFrame, bars: DataFrame) -> D
                     F.coalesce("rows_saved", F.lit(0)).cast("long").alias("rows_saved")))
 
 
+def download_audit(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """What each download (the rows with one ``fetched_at``) changed in the stored bars.
+
+    A download without a storable bar is rejected. The others replace stored bars
+    in the order of their fetches: ``added`` counts new sessions, ``revised``
+    those with another price or volume than before, ``unchanged`` the rest.
+    """
+    rows = watchlist_rows(with_symbol(landed), watchlist).filter(~bad_row()).repartition("symbol")
+    bars = latest_fetch(rows, ("symbol", "date", "fetched_at")).withColumn("bar", F.struct(*PRICE_FIELDS))
+    before = F.lag("bar").over(Window.partitionBy("symbol", "date").orderBy("fetched_at"))
+    counts = bars.withColumn("before", before).groupBy("fetched_at").agg(
+        F.count_if(F.col("before").isNull()).alias("added"),
+        F.count_if(F.col("before") != F.col("bar")).alias("revised"),
+        F.count_if(F.col("before") == F.col("bar")).alias("unchanged"))
+    return landed.select("fetched_at").distinct().join(counts, "fetched_at", "left").select(
+        "fetched_at", F.when(F.col("added").isNull(), "rejected").otherwise("stored").alias("status"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("added", "revised", "unchanged")])
+
+
+def daily_download_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return download_audit(read_landed(spark, root, "daily_bars"), read_landed(spark, root, "watchlist"))
+
+
 def missing_symbols(watchlist: DataFrame, landed: DataFrame) -> DataFrame:
     """Watchlist symbols with no landed row at all, good or bad."""
     return watchlist.select("symbol").join(with_symbol(landed).select("symbol"), "symbol", "left_anti")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_return
 from ..operators import indicators as ind
+from ..session import ship_package
 from ..sources.landed import read_landed
 from .ingest import STORED_BARS_SQL, newest_good_date, stored_bars, stored_bars_job
 
@@ -53,6 +55,38 @@ def return_volatility(bars: DataFrame, as_of=None, months: int = 12) -> DataFram
         F.when(F.count("ret") >= 2, F.stddev_samp("ret")).alias("volatility"))
 
 
+def seeded_average(values: pd.Series, n: int) -> pd.Series:
+    """Exponential average that starts at the ``n``-th value with the mean of the first ``n``."""
+    seeded = values.astype("float64").copy()
+    seeded.iloc[:n - 1] = float("nan")
+    if len(seeded) >= n:
+        seeded.iloc[n - 1] = values.iloc[:n].mean()
+    return seeded.ewm(span=n, adjust=False).mean()
+
+
+def macd_table(bars: DataFrame, fast: int = 12, slow: int = 26, smooth: int = 9) -> DataFrame:
+    """The ``fast`` less the ``slow`` average of the close, its own average as signal, and their gap.
+
+    Each value depends on the one before, so a symbol's sessions are followed in
+    one task; their number is bounded by the calendar. Values are NULL until
+    their averages have started.
+    """
+    ship_package(bars.sparkSession)
+
+    def follow(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("date", ignore_index=True)
+        macd = seeded_average(series["close"], fast) - seeded_average(series["close"], slow)
+        signal = seeded_average(macd.iloc[slow - 1:], smooth).reindex(series.index)
+        return series[["symbol", "date"]].assign(macd=macd, signal=signal, histogram=macd - signal)
+
+    return bars.select("symbol", "date", "close").groupBy("symbol").applyInPandas(
+        follow, "symbol string, date date, macd double, signal double, histogram double")
+
+
+def macd_job(spark: SparkSession, root: str) -> DataFrame:
+    return macd_table(stored_bars_job(spark, root))
+
+
 def technicals_job(spark: SparkSession, root: str) -> DataFrame:
     return technicals_table(stored_bars_job(spark, root))
 
