@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from bourse.session import ship_package, work_dir
 
 SEED = 42
 SEGMENTS = 4  # of 16 bits each
+# Fingerprints of one key that a task compares pair by pair; more are linked through shared centres.
+CROWD = 50_000
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -108,13 +110,44 @@ def spanning_links(key: np.ndarray, value: np.ndarray, node: np.ndarray, max_bit
     return links
 
 
+def links_by_centre(values: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) that join all values (``fingerprint``, ``node``) within ``max_bits`` bits, without comparing pairs.
+
+    Two values within 3 bits have a centre that is 1 bit from one of them and at
+    most 2 from the other. And whatever is within 2 bits of a centre is within 3 of
+    each value next to it. So every value is sent to all centres up to 2 bits away,
+    and those that have a value next to them link it to all others they received:
+    at most 2081, however many values are alike.
+    """
+    inner = max_bits // 2
+    flips = [bits for count in range(max_bits - inner + 1) for bits in combinations(range(64), count)]
+    masks = np.array([sum(1 << b for b in bits) for bits in flips], "u8").view("i8")
+    beside = np.array([len(bits) <= inner for bits in flips])
+    kind = values.schema["node"].dataType.simpleString()
+
+    def sent(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                centres = part["fingerprint"].to_numpy()[:, None] ^ masks
+                nodes = part["node"].take(pa.array(np.repeat(np.arange(part.num_rows), len(masks))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(centres.ravel()), pa.array(np.tile(beside, part.num_rows)), nodes], ["centre", "beside", "node"])
+
+    return (values.select("fingerprint", "node").mapInArrow(sent, f"centre long, beside boolean, node {kind}")
+            .groupBy("centre").agg(F.min(F.when(F.col("beside"), F.col("node"))).alias("a"), F.collect_list("node").alias("nodes"))
+            .filter("a IS NOT NULL AND size(nodes) > 1")
+            .select("a", F.explode("nodes").alias("b")).filter("a != b").distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", crowd: int = CROWD) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_bits`` (0 to 3) bits, directly or in steps.
 
     Returns one row per document: the id, ``fingerprint`` (long) and
     ``component_id``, the smallest id in its group. Documents with one
-    fingerprint are compared once, so copies cost nothing more. Null and empty
+    fingerprint are compared once, so copies cost nothing more. No task holds more
+    than about ``crowd`` fingerprints of a key: see ``links_by_centre``. Null and empty
     texts share fingerprint 0 and are linked like any other. A row without an id
     gets the group of its fingerprint but never names one.
     """
@@ -123,31 +156,50 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     spark = docs.sparkSession
     folder = work_dir(spark, "fingerprints")
     fingerprints(docs, shingle, id_column, text_column).select(F.col(id_column).alias("id"), "fingerprint") \
-        .write.parquet(folder)
-    found = spark.read.parquet(folder)
+        .write.parquet(f"{folder}/all")
+    found = spark.read.parquet(f"{folder}/all")
     distinct = found.filter("id IS NOT NULL").groupBy("fingerprint").agg(F.min("id").alias("node"))
 
     def linked(batches):
-        held = None
+        held = crowded = None
         for batch in batches:
+            if crowded is not None:
+                more = int(np.searchsorted(batch["key"].to_numpy(), crowded, "right"))
+                yield unlinked(batch.slice(0, more))
+                batch = batch.slice(more)
+                if not batch.num_rows:
+                    continue
             held = batch if held is None else pa.concat_batches([held, batch])
             key = held["key"].to_numpy()
             last = int(np.searchsorted(key, key[-1]))  # the last group may go on in the next batch
             if last:
                 yield links_of(held.slice(0, last))
                 held = held.slice(last)
+            crowded = None
+            if held.num_rows > crowd:
+                yield unlinked(held)
+                held, crowded = None, key[-1]
         if held is not None:
             yield links_of(held)
 
+    def unlinked(rows):
+        return pa.RecordBatch.from_arrays([rows["node"], pa.nulls(rows.num_rows, rows["node"].type), rows["fingerprint"]],
+                                          ["a", "b", "fingerprint"])
+
     def links_of(rows):
         links = spanning_links(rows["key"].to_numpy(), rows["fingerprint"].to_numpy().view("u8"),
                                rows["node"].to_pylist(), max_bits)
         a, b = zip(*links) if links else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, rows["node"].type), pa.array(b, rows["node"].type)], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(a, rows["node"].type), pa.array(b, rows["node"].type),
+                                           pa.nulls(len(a), pa.int64())], ["a", "b", "fingerprint"])
 
     kind = found.schema["id"].dataType.simpleString()
-    links = (distinct.select(F.explode(chain_keys("fingerprint")).alias("key"), "fingerprint", "node")
-             .repartition("key").sortWithinPartitions("key").mapInArrow(linked, f"a {kind}, b {kind}"))
+    (distinct.select(F.explode(chain_keys("fingerprint")).alias("key"), "fingerprint", "node")
+     .repartition("key").sortWithinPartitions("key").mapInArrow(linked, f"a {kind}, b {kind}, fingerprint long")
+     .write.parquet(f"{folder}/links"))
+    links = spark.read.parquet(f"{folder}/links")
+    crowds = links.filter("b IS NULL").select("fingerprint", F.col("a").alias("node")).distinct()
+    links = links.filter("b IS NOT NULL").select("a", "b").union(links_by_centre(crowds, max_bits))
     groups = distinct.join(smallest_reachable(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id"))
     return found.join(groups, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", "component_id")

@@ -60,6 +60,40 @@ def test_near_values_always_share_a_key(spark):
     assert rows.filter(F.arrays_overlap(simhash.chain_keys("a"), simhash.chain_keys("b"))).count() == len(pairs)
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
+def test_links_by_centre_join_exactly_the_near_values(spark, max_bits):
+    rng = random.Random(max_bits)
+    values = [rng.getrandbits(64) for _ in range(4)]
+    while len(values) < 60:
+        near = rng.choice(values)
+        for bit in rng.sample(range(64), rng.randrange(1, 6)):
+            near ^= 1 << bit
+        values.append(near)
+    rows = [(int(np.uint64(v).astype("i8")), i) for i, v in enumerate(values)]
+    links = simhash.links_by_centre(spark.createDataFrame(rows, "fingerprint long, node long"), max_bits)
+    found = [(r.a, r.b) for r in links.collect()]
+    assert all((values[a] ^ values[b]).bit_count() <= max_bits for a, b in found)
+
+    def groups(pairs):
+        root = list(range(len(values)))
+        for a, b in pairs:
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = [new if r == old else r for r in root]
+        return root
+
+    near = [(a, b) for a in range(60) for b in range(a) if (values[a] ^ values[b]).bit_count() <= max_bits]
+    assert groups(found) == groups(near)
+
+
+def test_crowded_keys_give_the_same_groups(spark):
+    rng = random.Random(8)
+    text = made_up_words(rng, 900)
+    texts = [" ".join([*text[:at], "changed", *text[at + 1:]]) for at in range(0, 900, 30)] + ["", None, "another"]
+    groups = [sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs_of(spark, texts), crowd=c).collect())
+              for c in (0, 50_000)]
+    assert groups[0] == groups[1] and len({g for _, g in groups[0]}) < len(texts) - 5
+
+
 def test_near_copies_are_grouped_in_steps(spark):
     rng = random.Random(2)
     long = made_up_words(rng, 900)
