@@ -11,7 +11,7 @@ The guard accepts a price unless it moves more than the limit from the last
 *accepted* price, which makes it sequential per symbol. It runs as a
 Structured Streaming ``applyInPandasWithState`` step: per micro-batch each
 symbol's new updates are sorted into arrival order and folded into a state of
-three numbers (last accepted price, last key), so state never grows with
+four numbers (last accepted price, last key, rejections in a row), so state never grows with
 history and each group is bounded by the micro-batch.
 """
 
@@ -28,9 +28,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..session import ship_package
 from ..functions.signals import is_price_jump
 
-GUARD_OUTPUT = ("seq long, symbol string, ts timestamp, price double, status string, good_price double, "
-                "received_at timestamp")
-GUARD_STATE = "last_price double, key_ts long, key_seq long"
+GUARD_ROWS = "seq long, symbol string, ts timestamp, price double, status string, good_price double"
+GUARD_OUTPUT = f"{GUARD_ROWS}, received_at timestamp, previous_price double"
+GUARD_STATE = "last_price double, key_ts long, key_seq long, rejected_in_row int"
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
@@ -56,62 +56,105 @@ def jump_flags(updates: DataFrame, limit: float = 0.20, bucket_seconds: int = 36
     return out.select("seq", "symbol", "ts", "price", "prev_price", flag.alias("is_jump"))
 
 
-def guard_steps(pdf: pd.DataFrame, last_price, key_ts, key_seq, limit: float):
+def is_rejected(price, last: float, limit: float):
+    """The rule of ``is_price_jump`` for arrays; nothing is rejected before a first accepted price (NaN)."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (last > 0) & (np.abs(price - last) / last > limit)
+
+
+def judge_prices(prices: np.ndarray, last: float, in_row: int, limit: float, max_rejections: int | None):
+    """Status of each price and the price in force after it.
+
+    Between two jumps from one price to the next all are accepted, and after a
+    jump all are rejected until one is near the last accepted price. So the loop
+    steps from stretch to stretch, not from price to price. After
+    ``max_rejections`` in a row the next one is a ``shift`` to a new level.
+    """
+    status, good = np.full(len(prices), "accepted", object), np.empty(len(prices))
+    jumps = np.flatnonzero(is_rejected(prices[1:], prices[:-1], limit)) + 1
+    at = 0
+    while at < len(prices):
+        end, span = at, 64
+        while end < len(prices):
+            near = np.flatnonzero(~is_rejected(prices[end:end + span], last, limit))
+            if len(near):
+                end += near[0]
+                break
+            end, span = min(end + span, len(prices)), 2 * span
+        shifts = max_rejections is not None and in_row + end - at > max_rejections
+        if shifts:
+            end = at + max_rejections - in_row
+        status[at:end], good[at:end] = "rejected", last
+        in_row += end - at
+        at = end
+        if at == len(prices):
+            break
+        if shifts:
+            status[at] = "shift"
+        calm = np.searchsorted(jumps, at, "right")
+        end = jumps[calm] if calm < len(jumps) else len(prices)
+        good[at:end] = prices[at:end]
+        at, last, in_row = end, prices[end - 1], 0
+    return status, good, in_row
+
+
+def guard_steps(pdf: pd.DataFrame, last_price, key_ts, key_seq, limit: float,
+                max_rejections: int | None = None, in_row: int = 0):
     """Fold one symbol's updates (already in arrival order) into the guard state.
 
     Returns the per-update statuses, the price in force after each update and
-    the new state.
+    the new state: last accepted price, last key and rejections in a row.
     """
-    n = len(pdf)
-    status = np.empty(n, dtype=object)
-    good = np.empty(n, dtype=float)
     prices = pdf["price"].to_numpy(dtype=float, na_value=np.nan)
-    ts = pdf["__ts"].to_numpy(dtype=np.int64)
-    seqs = pdf["seq"].to_numpy(dtype=np.int64)
-    lp = np.nan if last_price is None else float(last_price)
-    kt = None if key_ts is None else int(key_ts)
-    ks = None if key_seq is None else int(key_seq)
-    for i in range(n):
-        p = prices[i]
-        if np.isnan(p):
-            status[i] = "null"
-        elif kt is not None and (ts[i], seqs[i]) <= (kt, ks):
-            status[i] = "stale"
-        else:
-            kt, ks = int(ts[i]), int(seqs[i])
-            if not np.isnan(lp) and lp > 0 and abs(p - lp) / lp > limit:
-                status[i] = "rejected"
-            else:
-                status[i] = "accepted"
-                lp = p
-        good[i] = lp
-    return status, good, (None if np.isnan(lp) else lp, kt, ks)
-
-
-def _guard_fn(limit: float):
+    last = np.nan if last_price is None else float(last_price)
+    status, known = np.full(len(pdf), "null", object), np.flatnonzero(~np.isnan(prices))
+    # The latest key so far is a running maximum over all known prices, led by the state's key.
+    ts, seq = pdf["__ts"].to_numpy(dtype=np.int64)[known], pdf["seq"].to_numpy(dtype=np.int64)[known]
+    if key_ts is not None:
+        ts, seq = np.append(int(key_ts), ts), np.append(int(key_seq), seq)
+    order = np.lexsort((seq, ts))
+    rank = np.empty(len(ts), np.int64)
+    rank[order] = np.cumsum((np.diff(ts[order], prepend=0) != 0) | (np.diff(seq[order], prepend=0) != 0))
+    latest = np.maximum.accumulate(rank)
+    newer = np.append(True, rank[1:] > latest[:-1])[len(ts) - len(known):][:len(known)]
+    status[known] = "stale"
+    judged = known[newer]
+    status[judged], good, in_row = judge_prices(prices[judged], last, in_row, limit, max_rejections)
+    done = np.zeros(len(pdf), np.int64)
+    done[judged] = 1
+    in_force = np.append(last, good)[np.cumsum(done)]
+    if len(ts):
+        key_ts, key_seq = int(ts[rank.argmax()]), int(seq[rank.argmax()])
+    last = in_force[-1] if len(pdf) else last
+    return status, in_force, (None if np.isnan(last) else float(last), key_ts, key_seq, in_row)
+
+
+def _guard_fn(limit: float, max_rejections: int | None):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
         if pdf.empty:
             return
         pdf = pdf.drop_duplicates("seq").sort_values(["__rcv", "seq"], kind="mergesort")
-        if state.exists:
-            last_price, key_ts, key_seq = state.get
-        else:
-            last_price, key_ts, key_seq = None, None, None
-        status, good, new_state = guard_steps(pdf, last_price, key_ts, key_seq, limit)
+        last_price, key_ts, key_seq, in_row = state.get if state.exists else (None, None, None, 0)
+        status, good, new_state = guard_steps(pdf, last_price, key_ts, key_seq, limit, max_rejections, in_row)
         state.update(new_state)
+        before = np.append(np.nan if last_price is None else last_price, good[:-1])
+        known = lambda x: pd.Series(x).where(~np.isnan(x), None).to_numpy()
         yield pd.DataFrame({
             "seq": pdf["seq"].astype("int64"), "symbol": pdf["symbol"], "ts": pdf["ts"],
-            "price": pdf["price"], "status": status,
-            "good_price": pd.Series(good).where(~np.isnan(good), None).to_numpy(),
-            "received_at": pdf["received_at"],
+            "price": pdf["price"], "status": status, "good_price": known(good),
+            "received_at": pdf["received_at"], "previous_price": known(before),
         })
     return fn
 
 
-def price_guard(updates: DataFrame, limit: float = 0.20) -> DataFrame:
+def price_guard(updates: DataFrame, limit: float = 0.20, max_rejections: int | None = None) -> DataFrame:
     """Guard statuses of a (streaming or batch) frame of price updates.
 
+    With ``max_rejections``, a symbol that really moved to a new level, as after a
+    split, is not rejected for good: after so many rejections in a row its next
+    price is accepted, with the status ``shift``.
+
     On a stream, every update is emitted with its status, however late it comes. A
     redelivered copy can't pass the key of its original and so changes nothing; it
     is emitted again, and ``first_statuses`` keeps the original's row.
@@ -121,7 +164,7 @@ def price_guard(updates: DataFrame, limit: float = 0.20) -> DataFrame:
     prepared = src.select("seq", "symbol", "ts", "price", "received_at",
                           F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
     return prepared.groupBy("symbol").applyInPandasWithState(
-        _guard_fn(limit), GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
+        _guard_fn(limit, max_rejections), GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def first_statuses(emitted: DataFrame) -> DataFrame:
@@ -132,12 +175,25 @@ def first_statuses(emitted: DataFrame) -> DataFrame:
 
 def newest_accepted(guarded: DataFrame) -> DataFrame:
     """Per symbol, the last accepted update in arrival order: price, ts, received_at, seq."""
-    acc = guarded.filter(F.col("status") == "accepted")
+    acc = guarded.filter(F.col("status").isin("accepted", "shift"))
     return acc.groupBy("symbol").agg(
         F.max_by(F.struct("price", "ts", "received_at", "seq"), F.struct("received_at", "seq")).alias("l")
     ).select("symbol", "l.price", "l.ts", "l.received_at", "l.seq")
 
 
+def level_shifts(guarded: DataFrame) -> DataFrame:
+    """Per symbol: the price in force, rejected updates, and the last shift with its ratio to the price before."""
+    arrival = F.struct("received_at", "seq")
+    shift = F.struct("seq", F.try_divide("good_price", "previous_price").alias("ratio"))
+    return guarded.groupBy("symbol").agg(
+        F.max_by("good_price", arrival).alias("price"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.count_if(F.col("status") == "shift").alias("shifts"),
+        F.max_by(shift, F.when(F.col("status") == "shift", arrival)).alias("last"),
+    ).select("symbol", "price", "rejected", "shifts", F.when(F.col("shifts") > 0, F.col("last.seq")).alias("shift_seq"),
+             F.when(F.col("shifts") > 0, F.col("last.ratio")).alias("shift_ratio"))
+
+
 def snapshot_freshness(snapshot: DataFrame, updates: DataFrame, watchlist: DataFrame,
                        as_of=None, ttl_seconds: int = 60) -> DataFrame:
     """Freshness of the newest accepted price per watchlist symbol.
@@ -196,7 +252,7 @@ def _chunk_fn(limit: float, rows_out: bool):
         entry = None if pd.isna(first["entry_price"]) else float(first["entry_price"])
         kt = None if pd.isna(first["entry_ts"]) else int(first["entry_ts"])
         ks = None if pd.isna(first["entry_seq"]) else int(first["entry_seq"])
-        status, good, (exit_price, _, _) = guard_steps(pdf, entry, kt, ks, limit)
+        status, good, (exit_price, *_) = guard_steps(pdf, entry, kt, ks, limit)
         if rows_out:
             return pd.DataFrame({
                 "seq": pdf["seq"].astype("int64"), "symbol": pdf["symbol"], "ts": pdf["ts"],
@@ -297,4 +353,4 @@ def price_guard_backfill(updates: DataFrame, limit: float = 0.20, chunk_seconds:
         summary = (summary.join(todo.select("symbol", "chunk"), ["symbol", "chunk"], "left_anti")
                    .unionByName(refolded)).checkpoint(eager=True)
     return (data.join(guesses.select("symbol", "chunk", "entry_price"), ["symbol", "chunk"])
-            .groupBy("symbol", "chunk").applyInPandas(_chunk_fn(limit, True), GUARD_OUTPUT.rsplit(",", 1)[0]))
+            .groupBy("symbol", "chunk").applyInPandas(_chunk_fn(limit, True), GUARD_ROWS))

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -200,6 +200,22 @@ def fitted_model(spark: SparkSession, root: str, seed: int = 42):
 # Serving: features of the latest session and the signal table.
 
 
+def market_context() -> list[Column]:
+    """Aggregates that put the snapshot rows of the model instruments into one row."""
+    return [F.max(F.when(F.col("instrument") == i, F.col(c))).alias(a) for i, c, a in [
+        ("nifty50", "pct_change", "nifty_pct"), ("nifty50", "rsi", "nifty_rsi"),
+        ("nifty50", "trend", "nifty_trend"), ("usd_inr", "pct_change", "usd_change"),
+        ("crude_oil", "pct_change", "oil_change"), ("sp500", "pct_change", "sp500_change")]]
+
+
+def feature_array(rsi: str, rsi_slope: str, pct_change: str, sentiment: float = 0.0) -> Column:
+    """The ten model inputs in the order of the training features; missing ones are 0."""
+    vals = [F.col(rsi), F.col(rsi_slope), F.col(pct_change), F.lit(float(sentiment)),
+            F.col("nifty_pct"), F.col("nifty_rsi"), F.col("nifty_trend"),
+            F.col("usd_change"), F.col("oil_change"), F.col("sp500_change")]
+    return F.array(*[missing_to_zero(v.cast("double")) for v in vals])
+
+
 def live_features(watchlist: DataFrame, stitched: DataFrame, macro: DataFrame, sentiment: float = 0.0) -> DataFrame:
     """The ten unscaled features per watchlist symbol at its latest session.
 
@@ -212,16 +228,9 @@ def live_features(watchlist: DataFrame, stitched: DataFrame, macro: DataFrame, s
     t = (t.withColumn("rsi_slope", F.col("rsi") - F.lag("rsi").over(w))
          .withColumn("pct_change", safe_return("close", F.lag("close").over(w))))
     last = t.groupBy("symbol").agg(F.max_by(F.struct("rsi", "rsi_slope", "pct_change"), "date").alias("l"))
-    snap = macro_snapshot(macro)
-    ctx = snap.agg(*[F.max(F.when(F.col("instrument") == i, F.col(c))).alias(a) for i, c, a in [
-        ("nifty50", "pct_change", "nifty_pct"), ("nifty50", "rsi", "nifty_rsi"),
-        ("nifty50", "trend", "nifty_trend"), ("usd_inr", "pct_change", "usd_change"),
-        ("crude_oil", "pct_change", "oil_change"), ("sp500", "pct_change", "sp500_change")]])
+    ctx = macro_snapshot(macro).agg(*market_context())
     j = suff.join(last, "symbol", "left").crossJoin(F.broadcast(ctx))
-    vals = [F.col("l.rsi"), F.col("l.rsi_slope"), F.col("l.pct_change"), F.lit(float(sentiment)),
-            F.col("nifty_pct"), F.col("nifty_rsi"), F.col("nifty_trend").cast("double"),
-            F.col("usd_change"), F.col("oil_change"), F.col("sp500_change")]
-    feats = F.array(*[missing_to_zero(v.cast("double")) for v in vals])
+    feats = feature_array("l.rsi", "l.rsi_slope", "l.pct_change", sentiment)
     return j.select("symbol", "status", F.when(F.col("status") == "ok", feats).alias("features"))
 
 

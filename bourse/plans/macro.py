@@ -107,36 +107,38 @@ def macro_features_union(macro: DataFrame) -> DataFrame:
     return _features_frame(per_date)
 
 
-def macro_snapshot(macro: DataFrame, as_of=None, months: int = 6, min_closes: int = 15) -> DataFrame:
-    """Latest return, RSI and trend per model instrument over the trailing months.
+def macro_snapshots(macro: DataFrame, dates: DataFrame, months: int = 6, min_closes: int = 15) -> DataFrame:
+    """Latest return, RSI and trend per ``as_of`` of ``dates`` and model instrument, over the trailing months.
 
     An instrument with fewer than ``min_closes`` valid closes in the window, or
-    absent, gets the neutral ``(0.0, 50.0, 0)``. Always one row per instrument.
+    absent, gets the neutral ``(0.0, 50.0, 0)``. Always one row per date and
+    instrument. ``dates`` has one row per calendar date at most.
     """
-    valid = valid_closes(macro)
-    if as_of is None:
-        bound = macro.agg(F.max("date").alias("as_of"))
-    else:
-        bound = macro.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
-    kept = (valid.crossJoin(F.broadcast(bound))
-            .filter((F.col("date") > F.add_months("as_of", -months)) & (F.col("date") <= F.col("as_of")))
-            .drop("as_of"))
-    t = ind.pct_change(kept, "close", "pct_change", key="instrument")
-    t = ind.rsi(t, "close", 14, "adjusted", "rsi", key="instrument")
-    t = ind.sma(t, "close", 50, "sma", key="instrument")
+    key = ["as_of", "instrument"]
+    kept = valid_closes(macro).join(F.broadcast(dates), (F.col("date") > F.add_months("as_of", -months))
+                                    & (F.col("date") <= F.col("as_of")))
+    t = ind.pct_change(kept, "close", "pct_change", key=key)
+    t = ind.rsi(t, "close", 14, "adjusted", "rsi", key=key)
+    t = ind.sma(t, "close", 50, "sma", key=key)
     t = ind.trend_flag(t, "close", "sma", "trend")
-    last = t.groupBy("instrument").agg(
+    last = t.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by(F.struct("pct_change", "rsi", "trend"), "date").alias("l"))
-    names = macro.sparkSession.createDataFrame([(i,) for i in MODEL_INSTRUMENTS], "instrument string")
+    names = dates.select("as_of", F.explode(F.array(*map(F.lit, MODEL_INSTRUMENTS))).alias("instrument"))
     ok = F.col("n") >= min_closes
-    return (names.join(last, "instrument", "left")
-            .select("instrument",
+    return (names.join(last, key, "left")
+            .select("as_of", "instrument",
                     F.when(ok, F.col("l.pct_change")).otherwise(F.lit(0.0)).alias("pct_change"),
                     F.when(ok, F.col("l.rsi")).otherwise(F.lit(50.0)).alias("rsi"),
                     F.when(ok, F.col("l.trend")).otherwise(F.lit(0)).cast("int").alias("trend")))
 
 
+def macro_snapshot(macro: DataFrame, as_of=None, months: int = 6, min_closes: int = 15) -> DataFrame:
+    """``macro_snapshots`` of one date, by default the newest in ``macro``."""
+    date = F.max("date") if as_of is None else F.lit(as_of).cast("date")
+    return macro_snapshots(macro, macro.agg(date.alias("as_of")), months, min_closes).drop("as_of")
+
+
 def macro_close_panel_job(spark: SparkSession, root: str) -> DataFrame:
     return close_panel(read_landed(spark, root, "macro_closes"))
 

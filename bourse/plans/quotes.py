@@ -47,14 +47,14 @@ def _latest_candle(candles: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[c for c in CANDLE_COLUMNS if c != "symbol"]), "date").alias("c"))
 
 
-def stitched_series(bars: DataFrame, candles: DataFrame, months: int = 12,
+def stitched_series(bars: DataFrame, candles: DataFrame, months: int | None = 12,
                     newest: DataFrame | None = None) -> DataFrame:
     """Daily history plus the latest candle when it is newer than the last official bar.
 
     Only the trailing ``months`` before the newest date over bars and candles
     are kept (or before ``newest``, a one-row frame with column ``__t``, when a
-    caller recomputes a subset of symbols). Symbols with candles but no bars
-    give nothing.
+    caller recomputes a subset of symbols); all with ``months=None``. Symbols with
+    candles but no bars give nothing.
     """
     last_bar = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
     live = (last_bar.join(_latest_candle(candles), "symbol")
@@ -62,6 +62,8 @@ def stitched_series(bars: DataFrame, candles: DataFrame, months: int = 12,
             .select("symbol", *[F.col(f"c.{c}").alias(c) for c in CANDLE_COLUMNS if c != "symbol"])
             .withColumn("live", F.lit(True)))
     series = bars.select(*CANDLE_COLUMNS).withColumn("live", F.lit(False)).unionByName(live)
+    if months is None:
+        return series
     if newest is None:
         newest = (bars.select("date").unionByName(candles.select("date"))
                   .agg(F.max("date").alias("__t")))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.price_guard import GUARD_OUTPUT, first_statuses, newest_accepted, price_guard, snapshot_freshness
+from ..operators.price_guard import (GUARD_OUTPUT, first_statuses, level_shifts, newest_accepted, price_guard,
+                                     snapshot_freshness)
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
 from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 
 def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float = 0.20,
-                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                    max_rejections: int | None = None) -> str:
     """Guard the price updates landed under ``source`` into ``out_dir``.
 
     ``out_dir/guarded`` receives every update with its status, one folder per micro-batch;
@@ -23,7 +25,7 @@ def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float
     a stop neither loses nor repeats updates.
     """
     stream = read_stream(spark, source, schemas.PRICE_UPDATES, max_files_per_trigger)
-    guarded = price_guard(stream, limit)
+    guarded = price_guard(stream, limit, max_rejections)
     sink = os.path.join(out_dir, "guarded")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +41,8 @@ def guarded_updates(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_seconds: int = 60,
-                       limit: float = 0.20, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> str:
+                       limit: float = 0.20, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                       max_rejections: int | None = None) -> str:
     """Keep the newest accepted price per symbol in ``out_dir/snapshot``, one version per micro-batch.
 
     Each micro-batch merges its accepted prices into the previous snapshot (the
@@ -47,7 +50,7 @@ def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_secon
     restart resumes from the checkpoint.
     """
     stream = read_stream(spark, source, schemas.PRICE_UPDATES, max_files_per_trigger)
-    guarded = price_guard(stream, limit)
+    guarded = price_guard(stream, limit, max_rejections)
     snap_dir = os.path.join(out_dir, "snapshot")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -86,6 +89,12 @@ def stream_price_guard_job(spark: SparkSession, root: str) -> DataFrame:
     return guarded_updates(spark, sink).select("seq", "symbol", "ts", "price", "status", "good_price")
 
 
+def stream_price_level_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols whose price moved to a new level: ten rejections in a row make the next price good."""
+    sink = run_price_guard(spark, table_path(root, "price_updates"), work_dir(spark, "level-shifts"), max_rejections=10)
+    return level_shifts(guarded_updates(spark, sink))
+
+
 def stream_quote_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """Freshness-tagged newest accepted price per watchlist symbol, from the streamed snapshot table."""
     snap_dir = run_quote_snapshot(spark, table_path(root, "price_updates"), work_dir(spark, "quote-snapshot"))

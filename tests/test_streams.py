@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bourse.operators.price_guard import guard_steps, jump_flags
+from bourse.operators.price_guard import guard_steps, jump_flags, level_shifts
 from bourse.plans import quotes
 from bourse.streaming import candles, news as news_stream, prices
 from oracle import assert_same
@@ -52,7 +53,47 @@ def test_guard_hand_sequence():
     pdf = pd.DataFrame({"price": [100.0, 120.0, 60.0, 61.0, 125.0], "__ts": [1, 2, 3, 4, 5], "seq": [1, 2, 3, 4, 5]})
     status, good, state = guard_steps(pdf, None, None, None, 0.2)
     assert list(status) == ["accepted", "accepted", "rejected", "rejected", "accepted"]
-    assert list(good) == [100.0, 120.0, 120.0, 120.0, 125.0] and state == (125.0, 5, 5)
+    assert list(good) == [100.0, 120.0, 120.0, 120.0, 125.0] and state == (125.0, 5, 5, 0)
+
+
+def test_guard_shifts_after_too_many_rejections():
+    pdf = pd.DataFrame({"price": [100.0, 50.0, 51.0, 50.0, 52.0], "__ts": [1, 2, 3, 4, 5], "seq": [1, 2, 3, 4, 5]})
+    want = ["accepted", "rejected", "rejected", "shift", "accepted"]
+    assert list(guard_steps(pdf, None, None, None, 0.2, max_rejections=2)[0]) == want
+    for cut in range(1, 5):  # the same in two batches
+        first, _, state = guard_steps(pdf[:cut], None, None, None, 0.2, 2)
+        last, price, in_row = state[0], state[1:3], state[3]
+        assert [*first, *guard_steps(pdf[cut:], last, *price, 0.2, 2, in_row)[0]] == want
+
+
+def test_guard_equals_a_loop_over_random_updates():
+    rng = np.random.default_rng(4)
+    for turn in range(60):
+        n = int(rng.integers(1, 300))
+        price = np.round(100 * rng.choice([0.0, 0.1, 0.5, 1.0, 1.0, 1.0, 1.15, 1.3], n), 2)
+        price[rng.random(n) < 0.05] = np.nan
+        pdf = pd.DataFrame({"symbol": "A", "price": price, "ts": np.maximum(0, np.arange(n) - rng.integers(0, 4, n)),
+                            "seq": rng.permutation(n), "received_at": np.arange(n)})
+        pdf["__ts"] = pdf["ts"]
+        want = guard_replay(pdf)
+        cut = int(rng.integers(0, n))
+        first, good, state = guard_steps(pdf[:cut], None, None, None, 0.2)
+        rest, good_rest, _ = guard_steps(pdf[cut:], *state[:3], 0.2, None, state[3])
+        assert [*first, *rest] == [want[s][0] for s in pdf["seq"]]
+        assert [None if np.isnan(g) else g for g in [*good, *good_rest]] == [want[s][1] for s in pdf["seq"]]
+
+
+def test_level_shifts_name_the_last_shift(spark, scratch):
+    # Prices made up for the test: B halves for good, C has no price at all.
+    made = [("B", 100.0), ("B", 50.0), ("C", None), ("B", 51.0), ("B", 50.0), ("B", 52.0), ("A", 7.0)]
+    stamps = [datetime(2026, 6, 30, 5, 0, i) for i in range(len(made))]
+    rows = [(i, s, t, p, 1, t) for i, ((s, p), t) in enumerate(zip(made, stamps))]
+    source = os.path.join(scratch, "updates")
+    spark.createDataFrame(rows, "seq long, symbol string, ts timestamp, price double, volume long, received_at timestamp") \
+        .coalesce(1).write.parquet(source)
+    sink = prices.run_price_guard(spark, source, os.path.join(scratch, "out"), max_rejections=2)
+    got = sorted(tuple(r) for r in level_shifts(prices.guarded_updates(spark, sink)).collect())
+    assert got == [("A", 7.0, 0, 0, None, None), ("B", 52.0, 2, 1, 4, 0.5), ("C", None, 0, 0, None, None)]
 
 
 def test_price_guard_stream_with_restart_equals_replay(spark, root_small, scratch):
