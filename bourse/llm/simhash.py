@@ -200,6 +200,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     links = spark.read.parquet(f"{folder}/links")
     crowds = links.filter("b IS NULL").select("fingerprint", F.col("a").alias("node")).distinct()
     links = links.filter("b IS NOT NULL").select("a", "b").union(links_by_centre(crowds, max_bits))
-    groups = distinct.join(smallest_reachable(links), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id"))
+    (distinct.join(smallest_reachable(links), "node", "left")
+     .select("fingerprint", F.coalesce("root", "node").alias("component_id")).write.parquet(f"{folder}/groups"))
+    # Read again, both sides are dealt out for this join alone, which lets Spark split a very common fingerprint.
+    groups = spark.read.parquet(f"{folder}/groups")
     return found.join(groups, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", "component_id")
