@@ -12,19 +12,29 @@ from bourse.llm import mixing, neighbours, sharding, toxicity
 DOCS = "doc_id long, text string, source string, slot string, shard string"
 
 
-def test_schedule_stays_within_one_turn_of_the_target():
-    turns = mixing.turns_per_period({"a": 0.5, "b": 0.3, "c": 0.013}, 1000)
-    slots = mixing.pfair_slots(turns)
-    assert sum(turns.values()) == 1000 and sorted(s for x in slots.values() for s in x) == list(range(1000))
-    for source, count in turns.items():
-        served = np.searchsorted(slots[source], np.arange(1001))
-        assert np.abs(served - np.arange(1001) * count / 1000).max() < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.3, "c": 0.013, "d": 0.187},
+    {"a": 0.5, **{f"s{i}": 0.00125 for i in range(400)}},
+    {"a": 0.9, "b": 0.0991, "c": 0.0009},
+])
+def test_sources_stay_within_one_block_of_their_weights(spark, weights):
+    slots = 3000
+    rows = [(s, i) for s, w in weights.items() for i in range(int(w * slots * 4) + 8)]  # four documents a block
+    docs = spark.createDataFrame(rows, "source string, i int").select(
+        F.monotonically_increasing_id().alias("doc_id"), "source", F.lit("x" * 24).alias("text"))
+    got = mixing.mix_order(docs, weights, block_bytes=100).orderBy("slot", "slot_offset").select("source", "slot", "slot_offset").toPandas()
+    assert len(got) == len(rows) and not got.duplicated(["slot", "slot_offset"]).any()
+    order = got["source"].to_numpy()[:slots * 4]
+    place = np.arange(slots * 4 + 1)
+    for source, weight in weights.items():
+        served = np.concatenate([[0], np.cumsum(order == source)])
+        assert np.abs(served - place * weight).max() < 4
 
 
 def test_mix_follows_weights_and_keeps_every_document(spark):
     rows = [(i, "x" * 99, "big" if i % 4 else "small", "s", "t") for i in range(4000)] + [(4000, None, None, "s", "t")]
     docs = spark.createDataFrame(rows, DOCS)
-    got = mixing.mix_order(docs, {"big": 0.5, "small": 0.49}, block_bytes=1000, period=100).orderBy("slot", "slot_offset").collect()
+    got = mixing.mix_order(docs, {"big": 0.5, "small": 0.49}, block_bytes=1000).orderBy("slot", "slot_offset").collect()
     assert sorted(r.doc_id for r in got) == list(range(4001))
     early = [r.source for r in got[:1500]]
     assert abs(early.count("small") / len(early) - 0.49) < 0.02
@@ -36,7 +46,7 @@ def test_mix_follows_weights_and_keeps_every_document(spark):
 def test_weights_lift_small_sources(spark):
     docs = spark.createDataFrame([(i, "x" * 99, "big" if i else "small", "s", "t") for i in range(101)], DOCS)
     weights = mixing.smoothed_weights(docs, power=0.5)
-    assert weights == pytest.approx({"big": 10 / 11, "small": 1 / 11})
+    assert {r.source: r.weight for r in weights.collect()} == pytest.approx({"big": 10 / 11, "small": 1 / 11})
 
 
 def test_shards_are_stable_and_slots_gapless(spark):
