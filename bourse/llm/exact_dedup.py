@@ -13,7 +13,7 @@ def hash_128(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, text: Column, prefer: Column | None = None, id_column: str = "doc_id",
-                     content_hash: Callable[[Column], Column] = hash_128) -> DataFrame:
+                     content_hash: Callable[[Column], Column] = hash_128, order: Column | None = None) -> DataFrame:
     """Group documents whose ``text`` is the same, byte for byte.
 
     Rows are dealt out by a 128-bit hash of the text and grouped by hash and text
@@ -22,12 +22,14 @@ def exact_duplicates(docs: DataFrame, text: Column, prefer: Column | None = None
     each task. Returns one row per document: the id, ``keep_id`` (the copy with
     the largest ``prefer``, then the smallest id), ``group_size``, ``kept`` and
     ``text_sha256``. Null texts count as empty, and so are copies of each other;
-    a null id is kept only if its group has no other.
+    a null id is kept only if its group has no other. With ``order``, its smallest
+    value takes the place of the smallest id, and the id decides between equal ones.
     """
     rank = F.lit(0) if prefer is None else F.coalesce(prefer, F.lit(0))
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"),
-                       (-rank).cast("long").alias("rank")).withColumn("hash", content_hash(F.col("text")))
-    best = F.struct(F.col("id").isNull().alias("no_id"), "rank", "id")
+                       (-rank).cast("long").alias("rank"), *([] if order is None else [order.alias("order")])).withColumn("hash", content_hash(F.col("text")))
+    ties = ["id"] if order is None else ["order", "id"]
+    best = F.struct(F.col(ties[0]).isNull().alias("no_id"), "rank", *ties)
     groups = (rows.groupBy("hash", "text").agg(F.count(F.lit(1)).alias("group_size"), F.min(best).alias("best"))
               .select("hash", F.sha2("text", 256).alias("text_sha256"), "group_size",
                       F.col("best.id").alias("keep_id")))

@@ -129,3 +129,18 @@ def test_pipeline_packs_clean_documents_once(spark, root_small):
     kept = packed.select("doc_id").distinct().count()
     assert 0.7 * docs.count() < kept < docs.count()
     assert packed.groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("t")).filter("n != t").count() == 0
+
+
+def test_stages_tell_rows_with_one_id_apart(spark):
+    import corpus_pipeline
+    rng = random.Random(2)
+    long, clean, other = (" ".join(f"w{rng.randrange(400)}" for _ in range(60)) for _ in range(3))
+    # Made-up rows with repeated and missing ids.
+    rows = [(1, long), (1, long), (1, long), (2, long), (2, clean), (None, clean), (None, other), (None, other), (3, clean.upper())]
+    docs = spark.createDataFrame([(i, t, "a", "s", "t") for i, t in rows], DOCS)
+    texts = lambda found: sorted(((r.doc_id or 0), r.text) for r in found.collect())
+    exact = corpus_pipeline.drop_copies(spark, docs, "")
+    assert texts(exact) == sorted([(1, long), (2, clean), (0, other), (3, clean.upper())])
+    near = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert texts(near) == sorted([(1, long), (2, clean), (0, other)])
+    assert texts(corpus_pipeline.mix_sources(spark, docs, "")) == texts(docs)
