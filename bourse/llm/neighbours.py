@@ -127,17 +127,18 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
     task that reads it, so no vector is shuffled and a very common one loads no
     single task. Returns ``query_id``, ``rank`` (from 1), the id and ``score``;
     ties go to the smaller id. Rows with a null id, a null or zero vector, null or
-    non-finite components, or fewer or more components than the first row of the
-    sample take no part.
+    non-finite components, or another than the most common number of components
+    take no part.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).filter(F.col("id").isNotNull() & usable(F.col("vector")))
-    sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()["vector"].to_pylist()
-    size = len(sample[0]) if sample else 1
+    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = common["size"] if common else 1
     rows = rows.filter(F.size("vector") == size)
-    sample = scaled(np.array([v for v in sample if len(v) == size]).reshape(-1, size))
+    sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()["vector"].to_pylist()
+    sample = scaled(np.array(sample).reshape(-1, size))
     forest = spark.sparkContext.broadcast(Forest(sample))
 
     def matrix(column: pa.Array) -> np.ndarray:

@@ -87,6 +87,15 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest(few.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_vector_of_another_length_does_not_set_the_length(spark):
+    ids = spark.range(100).withColumnRenamed("id", "vec_id")
+    first = ids.orderBy(F.xxhash64("vec_id")).first().vec_id
+    # Made-up vectors; the malformed one is the first that a sample by hash draws.
+    rows = [(i, [1.0, 2.0] if i == first else [1.0, float(i), 2.0]) for i in range(100)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), count=1)
+    assert sorted(r.query_id for r in found.collect()) == [i for i in range(100) if i != first]
+
+
 def test_machine_learns_pairs_of_terms():
     """Two terms that are harmless alone and toxic together: no sum of weights can tell them apart."""
     rng = random.Random(3)
