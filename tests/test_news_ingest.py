@@ -100,3 +100,21 @@ def test_upsert_incoming_wins(spark):
     old = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], schemas.BARS)
     new = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 2.0, 1)], schemas.BARS)
     assert [r.close for r in ingest.upsert(old, new).collect()] == [2.0]
+
+
+def test_headline_scores_are_stored(spark, root_small, scratch):
+    landed = spark.read.parquet(os.path.join(root_small, "news_articles.parquet"))
+    scores = {r.id: r.sentiment_score for r in news.run_headline_scoring(spark, root_small, scratch).collect()}
+    stored = {r.id: r.sentiment_score for r in tables.read_table(spark, scratch, "news_articles", schemas.NEWS_ARTICLES).collect()}
+    before = {r.id: r.sentiment_score for r in landed.collect()}
+    assert scores and stored.keys() == before.keys()
+    assert all(stored[i] == (scores[i] if scores.get(i) is not None else before[i]) for i in before)
+
+
+def test_feed_parse_counts_are_stored_beside_the_items(spark, root_small, scratch):
+    items = news.run_feed_parsing(spark, root_small, scratch)
+    docs = spark.read.parquet(os.path.join(root_small, "feed_documents.parquet"))
+    expected = feeds.feed_parse_counts(docs)
+    stored = tables.read_table(spark, scratch, "feed_parse_counts", expected.schema).collect()
+    assert sorted(map(tuple, stored), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert sum(r.items_complete for r in stored) == items.count() > 0
