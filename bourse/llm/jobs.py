@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import (exact_dedup, mixing, neighbours, packing, repeats, sharding, simhash, token_counts,
-                        token_files, toxicity)
+from bourse.llm import (exact_dedup, hard_negatives, mixing, neighbours, packing, ranked_search, repeats, sharding,
+                        simhash, token_counts, token_files, toxicity)
 from bourse.session import work_dir
 
 SHARDS = 24
@@ -103,3 +103,14 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     machine = toxicity.train(docs, labels.filter(~held_out("doc_id")))
     return toxicity.score(docs, machine).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, to find leaked test material."""
+    return ranked_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), count=10)
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Negatives for contrastive training of every hundredth vector; every seventh label is moved by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0, label)
