@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import (exact_dedup, hard_negatives, mixing, neighbours, packing, ranked_search, repeats, sharding,
-                        simhash, token_counts, token_files, toxicity)
+from bourse.llm import (exact_dedup, hard_negatives, language_model, mixing, neighbours, packing, ranked_search, repeats,
+                        sharding, simhash, token_counts, token_files, toxicity)
 from bourse.session import work_dir
 
 SHARDS = 24
@@ -114,3 +114,10 @@ def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     """Negatives for contrastive training of every hundredth vector; every seventh label is moved by one."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0, label)
+
+
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = language_model.score_texts(documents(spark, root), ~kept_out, vocabulary("piece_bpe_32k.model"))
+    return scored.select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
