@@ -135,20 +135,27 @@ def loss_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray):
     return loss, pack(g)
 
 
-def adam_epoch(flat: np.ndarray, x: np.ndarray, y: np.ndarray, batch_size: int = 32, lr: float = 0.001,
-               seed: int = 42, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-7):
-    """One pass of mini-batch Adam over ``(x, y)`` in a seeded shuffled order; returns weights and mean loss."""
-    w = flat.copy()
-    m, v = np.zeros_like(w), np.zeros_like(w)
-    order = np.random.default_rng(seed).permutation(len(y))
-    losses, step = [], 0
-    for s in range(0, len(order), batch_size):
-        idx = order[s:s + batch_size]
-        loss, g = loss_and_grad(w, x[idx], y[idx])
-        step += 1
-        m = beta1 * m + (1 - beta1) * g
-        v = beta2 * v + (1 - beta2) * g * g
-        mh, vh = m / (1 - beta1 ** step), v / (1 - beta2 ** step)
-        w -= lr * mh / (np.sqrt(vh) + eps)
-        losses.append(loss * len(idx))
-    return w, (float(np.sum(losses) / len(y)) if len(y) else 0.0)
+class Adam:
+    """Mini-batch Adam that takes its windows as they come, so it holds no more than one delivery of them."""
+
+    def __init__(self, flat: np.ndarray, batch_size: int = 32, lr: float = 0.001, seed: int = 42,
+                 beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-7):
+        self.weights = flat.copy()
+        self.m, self.v = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        self.batch_size, self.lr, self.beta1, self.beta2, self.eps = batch_size, lr, beta1, beta2, eps
+        self.draw = np.random.default_rng(seed)
+        self.steps, self.rows, self.summed_loss = 0, 0, 0.0
+
+    def train(self, x: np.ndarray, y: np.ndarray) -> None:
+        """One pass over ``(x, y)`` in a seeded shuffled order."""
+        order = self.draw.permutation(len(y))
+        for s in range(0, len(order), self.batch_size):
+            idx = order[s:s + self.batch_size]
+            loss, g = loss_and_grad(self.weights, x[idx], y[idx])
+            self.steps += 1
+            self.m = self.beta1 * self.m + (1 - self.beta1) * g
+            self.v = self.beta2 * self.v + (1 - self.beta2) * g * g
+            mh, vh = self.m / (1 - self.beta1 ** self.steps), self.v / (1 - self.beta2 ** self.steps)
+            self.weights -= self.lr * mh / (np.sqrt(vh) + self.eps)
+            self.summed_loss += loss * len(idx)
+        self.rows += len(y)

@@ -2,7 +2,8 @@
 
 Training data are the sixty-session windows of per-symbol scaled closes. Each
 round, the current weights are broadcast, every partition runs mini-batch Adam
-over its own windows in NumPy and returns its weights with its row count, and
+over its own windows in NumPy, one Arrow batch after the other, and returns its
+weights with its row count, and
 the weights are averaged by row count (parameter averaging, Zinkevich et al.,
 "Parallelized Stochastic Gradient Descent", 2010) in a per-position
 aggregation on executors, so the driver only ever receives one weight vector.
@@ -17,9 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
+from ..operators import indicators as ind
 from ..operators import lstm
 from ..session import ship_package
 from . import training
@@ -31,16 +34,12 @@ WEIGHTS_SCHEMA = "rows long, loss double, weights array<double>"
 
 def _train_partition(weights_bc, batch_size: int, lr: float, seed: int):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        x = np.stack(pdf["history"].to_numpy()).astype(float)
-        y = pdf["target"].to_numpy(dtype=float)
-        w, loss = lstm.adam_epoch(np.asarray(weights_bc.value), x, y, batch_size, lr, seed)
-        yield pd.DataFrame({"rows": [len(y)], "loss": [loss], "weights": [w.tolist()]})
+        adam = lstm.Adam(np.asarray(weights_bc.value), batch_size, lr, seed)
+        for pdf in batches:
+            if len(pdf):
+                adam.train(np.stack(pdf["history"].to_numpy()).astype(float), pdf["target"].to_numpy(dtype=float))
+        if adam.rows:
+            yield pd.DataFrame({"rows": [adam.rows], "loss": [adam.summed_loss / adam.rows], "weights": [adam.weights.tolist()]})
     return fn
 
 
@@ -134,6 +133,61 @@ def forecast(windows: DataFrame, weights: np.ndarray, scaler: DataFrame) -> Data
                  "predicted_close double")
 
 
+def earlier_windows(table: DataFrame, n: int = 60) -> DataFrame:
+    """The last ``n`` closes before each session, scaled by the symbol's range of closes before it.
+
+    Rows with fewer than ``n`` earlier rows give none. Nothing of a session's own
+    day or later is in its ``history``, ``low`` or ``high``; ``target`` is its own
+    close on the same scale, and ``previous`` the close before it.
+    """
+    before = ind.series_window().rowsBetween(Window.unboundedPreceding, -1)
+    rows = table.select("symbol", "date", "close", F.min("close").over(before).alias("low"), F.max("close").over(before).alias("high"),
+                        F.collect_list("close").over(ind.series_window().rowsBetween(-n, -1)).alias("closes"))
+    span = F.col("high") - F.col("low")
+    scaled = lambda close: F.when(span == 0, F.lit(0.0)).otherwise(F.try_divide(close - F.col("low"), span))
+    return rows.filter(F.size("closes") == n).select(
+        "symbol", "date", "close", "low", "high", F.element_at("closes", -1).alias("previous"),
+        F.transform("closes", scaled).alias("history"), scaled(F.col("close")).alias("target"))
+
+
+def session_at(table: DataFrame, fraction: float) -> DataFrame:
+    """One row: ``cutoff``, the session at position floor(fraction * n) of the n dates, which are put in one order."""
+    dates = table.select("date").distinct()
+    place = F.row_number().over(Window.orderBy("date")) - 1
+    return (dates.select("date", place.alias("place"), F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
+            .filter(F.col("place") == F.floor(F.col("n") * F.lit(fraction))).select(F.col("date").alias("cutoff")))
+
+
+def past_forecasts(table: DataFrame, fraction: float = 0.8, rounds: int = 1, seed: int = 42) -> DataFrame:
+    """A ``forecast`` for every session from the cut-off on, from the closes before it.
+
+    The forecaster is trained on the windows of the sessions before the cut-off.
+    """
+    windows = earlier_windows(table).crossJoin(F.broadcast(session_at(table, fraction)))
+    weights, _ = train_forecaster(windows.filter(F.col("date") < F.col("cutoff")), rounds=rounds, seed=seed)
+    sent = table.sparkSession.sparkContext.broadcast(weights)
+
+    @pandas_udf("double")
+    def predicted(history: pd.Series) -> pd.Series:
+        return pd.Series(lstm.predict(sent.value, np.stack(history.to_numpy()).astype(float)) if len(history) else [], dtype=float)
+
+    held_out = windows.filter(F.col("date") >= F.col("cutoff")).withColumn("scaled", predicted("history"))
+    return held_out.select("symbol", "date", "close", "previous",
+                           (F.col("low") + F.col("scaled") * (F.col("high") - F.col("low"))).alias("forecast"))
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """How far forecasts are off, per symbol, next to the guess that the close stays as it was.
+
+    Mean absolute errors are in the prices' currency. ``skill`` is above 0 where
+    the forecaster beats the guess, and null if the guess is always right.
+    """
+    return forecasts.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("windows"), F.avg(F.abs(F.col("close") - F.col("forecast"))).alias("model_mae"),
+        F.avg(F.abs(F.col("close") - F.col("previous"))).alias("naive_mae")
+    ).withColumn("skill", F.when(F.col("naive_mae") != 0, 1 - F.try_divide("model_mae", "naive_mae")))
+
+
 def train_and_save_forecaster(spark: SparkSession, root: str, rounds: int = 1):
     table = training.build_training_table_job(spark, root)
     windows = training.sequence_windows(table)
@@ -155,3 +209,8 @@ def forecast_next_close_job(spark: SparkSession, root: str) -> DataFrame:
         train_and_save_forecaster(spark, root)
     weights, scaler = load_forecaster(spark, path)
     return forecast(latest_close_windows(stitched_job(spark, root)), weights, scaler)
+
+
+def forecast_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the next-close forecaster over the latest fifth of the sessions."""
+    return forecast_errors(past_forecasts(training.build_training_table_job(spark, root)))

@@ -29,17 +29,20 @@ def require_rows(df: DataFrame, min_rows: int, what: str) -> DataFrame:
     return df
 
 
-def valid_closes(macro: DataFrame, instruments=MODEL_INSTRUMENTS) -> DataFrame:
+def valid_closes(macro: DataFrame, instruments=MODEL_INSTRUMENTS, by: tuple[str, ...] = ()) -> DataFrame:
     """One valid close per (instrument, date): NULL and NaN dropped, the largest kept."""
     return (macro.filter(F.col("instrument").isin(instruments) & ~is_missing("close"))
-            .groupBy("instrument", "date").agg(F.max("close").alias("close")))
+            .groupBy(*by, "instrument", "date").agg(F.max("close").alias("close")))
 
 
-def close_panel(macro: DataFrame, instruments=MODEL_INSTRUMENTS) -> DataFrame:
-    """One row per date with any valid close; one close column per instrument."""
-    return (valid_closes(macro, instruments)
-            .groupBy("date").pivot("instrument", instruments).agg(F.first("close"))
-            .select("date", *[F.col(i).cast("double").alias(i) for i in instruments]))
+def close_panel(macro: DataFrame, instruments=MODEL_INSTRUMENTS, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per date with any valid close; one close column per instrument.
+
+    ``by`` names columns that keep several panels apart.
+    """
+    return (valid_closes(macro, instruments, by)
+            .groupBy(*by, "date").pivot("instrument", instruments).agg(F.first("close"))
+            .select(*by, "date", *[F.col(i).cast("double").alias(i) for i in instruments]))
 
 
 def panel_long(panel: DataFrame, instruments=MODEL_INSTRUMENTS) -> DataFrame:

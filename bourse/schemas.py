@@ -61,6 +61,17 @@ MACRO_CLOSES = T.StructType([
     T.StructField("volume", D),
 ])
 
+# One download of market-wide instruments, all its rows in one record.
+MACRO_DOWNLOADS = T.StructType([
+    T.StructField("download", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("closes", T.ArrayType(T.StructType([
+        T.StructField("instrument", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("close", D),
+    ]))),
+])
+
 FEED_DOCUMENTS = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("symbol", T.StringType()),

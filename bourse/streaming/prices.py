@@ -57,14 +57,10 @@ def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_secon
         folder = os.path.join(out_dir, "newest", f"batch={batch_id}")
         newest_accepted(batch).write.mode("overwrite").parquet(folder)  # the stateful fold runs once
         new = spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)
-        prev_path = os.path.join(snap_dir, f"batch={batch_id - 1}")
-        try:
-            prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(prev_path)
+        merged = new
+        if batch_id:  # a missing folder is an error here: symbols without a price in this batch would be lost
+            prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(os.path.join(snap_dir, f"batch={batch_id - 1}"))
             merged = prev.join(new.select("symbol"), "symbol", "left_anti").unionByName(new)
-        except Exception as exc:
-            if batch_id > 0 and "PATH_NOT_FOUND" not in str(exc):
-                raise
-            merged = new
         merged.write.mode("overwrite").parquet(os.path.join(snap_dir, f"batch={batch_id}"))
 
     writer = guarded.writeStream.foreachBatch(merge)
