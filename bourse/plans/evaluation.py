@@ -126,7 +126,7 @@ def signal_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the signal history table anew, so that a rerun repeats no row, and return it."""
     history = signal_history(_whole_series(spark, root), read_landed(spark, root, "macro_closes"),
                              *direction.fitted_model(spark, root))
-    tables.write_table(spark, history, direction.model_dir(spark, root), "signal_history")
+    tables.write_table(history, direction.model_dir(spark, root), "signal_history")
     return tables.read_table(spark, direction.model_dir(spark, root), "signal_history", HISTORY)
 
 

@@ -207,33 +207,34 @@ def intraday_bars_job(spark: SparkSession, root: str) -> DataFrame:
 def run_daily_ingest(spark: SparkSession, root: str, warehouse: str) -> dict:
     """Ingest landed daily bars into the stored tables under ``warehouse``.
 
-    Creates ``bars`` if missing, writes bad rows to ``bars_quarantine``, upserts
-    the good rows (incoming wins), and writes per-symbol ``ingest_counts``.
+    Upserts the good rows into ``bars`` (incoming wins), writes bad rows to
+    ``bars_quarantine``, and per-symbol ``ingest_counts``.
     Rerunning on the same landed files leaves ``bars`` unchanged. A download
     without a usable bar is rejected before anything is written.
     """
-    tables.create_table(spark, warehouse, "bars", schemas.BARS)
     landed = read_landed(spark, root, "daily_bars")
     wl = read_landed(spark, root, "watchlist")
     incoming = stored_bars(landed, wl)
     if incoming.isEmpty():
         raise ValueError("daily download: no usable bar of a watchlist symbol")
-    existing = tables.read_table(spark, warehouse, "bars", schemas.BARS)
-    merged = upsert(existing, incoming)
-    bars_path = tables.write_table(spark, merged, warehouse, "bars")
-    tables.write_table(spark, quarantined_rows(landed, wl), warehouse, "bars_quarantine")
+    bars_path = upsert_stored(spark, incoming, warehouse)
+    tables.write_table(quarantined_rows(landed, wl), warehouse, "bars_quarantine")
     stored = tables.read_table(spark, warehouse, "bars", schemas.BARS)
-    tables.write_table(spark, ingest_counts(landed, wl, stored), warehouse, "ingest_counts")
+    tables.write_table(ingest_counts(landed, wl, stored), warehouse, "ingest_counts")
     return {"bars": bars_path}
 
 
+def upsert_stored(spark: SparkSession, incoming: DataFrame, warehouse: str) -> str:
+    """Upsert into the stored ``bars``; only the months that ``incoming`` has bars of are read and written."""
+    existing = tables.rows_beside(spark, warehouse, "bars", schemas.BARS, incoming)
+    return tables.write_parts(upsert(existing, incoming), warehouse, "bars")
+
+
 def run_vendor_ingest(spark: SparkSession, root: str, warehouse: str) -> dict:
     """Upsert the wide vendor download into ``bars``; bad rows go to ``vendor_quarantine``."""
-    tables.create_table(spark, warehouse, "bars", schemas.BARS)
     good, bad = vendor_bars(read_landed(spark, root, "vendor_download"))
-    existing = tables.read_table(spark, warehouse, "bars", schemas.BARS)
-    path = tables.write_table(spark, upsert(existing, good), warehouse, "bars")
-    tables.write_table(spark, bad, warehouse, "vendor_quarantine")
+    path = upsert_stored(spark, good, warehouse)
+    tables.write_table(bad, warehouse, "vendor_quarantine")
     return {"bars": path}
 
 
@@ -245,24 +246,24 @@ def run_intraday_ingest(spark: SparkSession, root: str, warehouse: str) -> dict:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         minutes = spark.createDataFrame([], schemas.LANDED_MINUTE_BARS)
-    return {"intraday": tables.write_table(spark, intraday_bars(minutes), warehouse, "intraday")}
+    return {"intraday": tables.write_table(intraday_bars(minutes), warehouse, "intraday")}
 
 
-def _warehouse(spark: SparkSession) -> str:
+def warehouse_dir(spark: SparkSession) -> str:
     """Where the stored tables live: ``bourse.warehouse.dir``, or a new folder beside the checkpoints."""
     return spark.conf.get("bourse.warehouse.dir", None) or work_dir(spark, "warehouse")
 
 
 def ingest_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the landed daily bars with quarantine and counts; returns the stored table."""
-    warehouse = _warehouse(spark)
+    warehouse = warehouse_dir(spark)
     run_daily_ingest(spark, root, warehouse)
     return tables.read_table(spark, warehouse, "bars", schemas.BARS)
 
 
 def ingest_vendor_download_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the wide vendor download with quarantine; returns the stored bars of its tickers and dates."""
-    warehouse = _warehouse(spark)
+    warehouse = warehouse_dir(spark)
     run_vendor_ingest(spark, root, warehouse)
     keys = vendor_download_job(spark, root).select("symbol", "date")
     return tables.read_table(spark, warehouse, "bars", schemas.BARS).join(keys, ["symbol", "date"], "left_semi")
@@ -270,7 +271,7 @@ def ingest_vendor_download_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_minute_bars_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the intraday table; returns it as stored."""
-    return spark.read.parquet(run_intraday_ingest(spark, root, _warehouse(spark))["intraday"])
+    return spark.read.parquet(run_intraday_ingest(spark, root, warehouse_dir(spark))["intraday"])
 
 
 def missing_sql(col: str) -> str:

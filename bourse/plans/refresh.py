@@ -38,7 +38,7 @@ def run_end_of_day(spark: SparkSession, root: str, warehouse: str, trials: int =
 
     stored = tables.read_table(spark, warehouse, "news_articles", schemas.NEWS_ARTICLES)
     scored = sent.apply_scores(stored, read_landed(spark, root, "scorer_output")).checkpoint(eager=True)
-    path = tables.write_table(spark, scored, warehouse, "news_articles")
+    path = news.write_scores(scored, warehouse)
     steps.append(("apply_scores", scored.filter(F.col("sentiment_score").isNotNull()).count(), path))
 
     articles = tables.read_table(spark, warehouse, "news_articles", schemas.NEWS_ARTICLES)

@@ -1,83 +1,66 @@
-"""Stored tables on plain Parquet: versioned folders instead of in-place rewrites.
-
-Parquet has no transactions, so a job never overwrites the folder it reads.
-Each write of table ``name`` goes to ``<warehouse>/<name>/v=<n>`` (``n`` one
-more than the newest committed version), and a ``_COMMITTED`` marker file is
-written last. A full write replaces the table; an append version (marked
-``_APPEND``) holds only new rows. Readers take the newest full version plus the
-committed appends after it, so a job that dies mid-write leaves the previous
-state in force, a rerun simply writes again, and appends never rewrite old rows.
+"""Stored tables: Parquet folders that Spark writes, in parts small enough to be replaced alone.
+
+Bars are kept by month and articles by a bucket of their URL. An update reads
+and rewrites only the parts its own rows fall in, with Spark's dynamic partition
+overwrite: new files are staged beside the table and take the place of the old
+ones when the job commits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from .landed import read_stored
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+URL_BUCKETS = 64
 
 
-def _listing(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
-    """Committed versions as (number, is_append), oldest first."""
-    fs, p, jvm = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
-            out.append((int(name[2:]), fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_APPEND"))))
-    return sorted(out)
+def table_dir(warehouse: str, name: str) -> str:
+    return f"{warehouse.rstrip('/')}/{name}"
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return [v for v, _ in _listing(spark, table_dir)]
+def column_names(schema: StructType | str) -> list[str]:
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fieldNames()
 
 
-def table_dir(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
+def month_of(date: str) -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+def bucket_of(url: str) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(URL_BUCKETS)).cast("int")
+
+
+# The part that each row of a table is stored in: the name of the partition column and its value.
+PARTS = {"bars": ("month", "date", month_of), "news_articles": ("url_bucket", "url", bucket_of)}
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str, schema) -> DataFrame:
-    """Newest committed version of a stored table; an absent table reads as empty."""
-    tdir = table_dir(warehouse, name)
-    listing = _listing(spark, tdir)
-    full = [v for v, is_append in listing if not is_append]
-    if not full:
-        return spark.createDataFrame([], schema)
-    base = full[-1]
-    paths = [f"{tdir}/v={v}" for v, is_append in listing if v == base or (is_append and v > base)]
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def create_table(spark: SparkSession, warehouse: str, name: str, schema) -> None:
-    """Create an empty committed version when the table has none yet."""
-    if not _versions(spark, table_dir(warehouse, name)):
-        write_table(spark, spark.createDataFrame([], schema), warehouse, name)
-
-
-def write_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
-                partition_by: list[str] | None = None, append: bool = False) -> str:
-    """Write ``df`` as the next version of table ``name`` and commit it (a full or an append version)."""
-    tdir = table_dir(warehouse, name)
-    versions = _versions(spark, tdir)
-    nxt = (versions[-1] + 1) if versions else 0
-    path = f"{tdir}/v={nxt}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    fs, _, jvm = _fs(spark, path)
-    if append:
-        fs.create(jvm.org.apache.hadoop.fs.Path(path, "_APPEND"), True).close()
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_COMMITTED"), True).close()
-    return path
-
-
-def append_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str, schema) -> str:
-    """Append rows by committing a version that holds only ``df``; old rows are not rewritten."""
-    return write_table(spark, df.select(*schema.fieldNames()), warehouse, name, append=True)
+    """A stored table; an absent one reads as empty."""
+    return read_stored(spark, table_dir(warehouse, name), schema).select(*column_names(schema))
+
+
+def rows_beside(spark: SparkSession, warehouse: str, name: str, schema, incoming: DataFrame) -> DataFrame:
+    """The stored rows of those parts only that rows of ``incoming`` belong to."""
+    part, column, value = PARTS[name]
+    touched = [r[0] for r in incoming.select(value(column)).distinct().collect()]  # months, or URL_BUCKETS at most
+    stored = read_stored(spark, table_dir(warehouse, name), schema)
+    if part in stored.columns:
+        stored = stored.filter(F.col(part).isin(touched))
+    return stored.select(*column_names(schema))
+
+
+def write_table(df: DataFrame, warehouse: str, name: str) -> str:
+    """Replace a whole table that ``df`` doesn't read."""
+    df.write.mode("overwrite").parquet(table_dir(warehouse, name))
+    return table_dir(warehouse, name)
+
+
+def write_parts(df: DataFrame, warehouse: str, name: str, mode: str = "overwrite") -> str:
+    """Replace the parts that ``df`` has rows in, or add its rows to them with ``mode`` 'append'."""
+    part, column, value = PARTS[name]
+    (df.withColumn(part, value(column)).hint("rebalance", F.col(part)).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table_dir(warehouse, name)))
+    return table_dir(warehouse, name)
