@@ -8,29 +8,31 @@ nearest earlier piece from a small per-piece summary. No task ever holds more
 than one bucket of one symbol.
 
 The guard accepts a price unless it moves more than the limit from the last
-*accepted* price, which makes it sequential per symbol. It runs as a
-Structured Streaming ``applyInPandasWithState`` step: per micro-batch each
-symbol's new updates are sorted into arrival order and folded into a state of
-four numbers (last accepted price, last key, rejections in a row), so state never grows with
-history and each group is bounded by the micro-batch.
+*accepted* price, which makes it sequential per symbol. All updates are put in
+the order (symbol, arrival) and cut into pieces of about equal size, so a busy
+symbol is spread over many tasks. A piece in the middle of a symbol doesn't know
+the price it starts with, so it first says what it would make of any price; these
+short answers are chained from piece to piece, and then every piece is judged
+from its true start. Between micro-batches only four numbers per symbol are
+kept: last accepted price, last key (two) and rejections in a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..session import ship_package
 from ..functions.signals import is_price_jump
 
 GUARD_ROWS = "seq long, symbol string, ts timestamp, price double, status string, good_price double"
 GUARD_OUTPUT = f"{GUARD_ROWS}, received_at timestamp, previous_price double"
-GUARD_STATE = "last_price double, key_ts long, key_seq long, rejected_in_row int"
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
@@ -98,73 +100,239 @@ def judge_prices(prices: np.ndarray, last: float, in_row: int, limit: float, max
     return status, good, in_row
 
 
-def guard_steps(pdf: pd.DataFrame, last_price, key_ts, key_seq, limit: float,
-                max_rejections: int | None = None, in_row: int = 0):
-    """Fold one symbol's updates (already in arrival order) into the guard state.
-
-    Returns the per-update statuses, the price in force after each update and
-    the new state: last accepted price, last key and rejections in a row.
-    """
-    prices = pdf["price"].to_numpy(dtype=float, na_value=np.nan)
-    last = np.nan if last_price is None else float(last_price)
-    status, known = np.full(len(pdf), "null", object), np.flatnonzero(~np.isnan(prices))
+def judged_rows(pdf: pd.DataFrame, key_ts, key_seq):
+    """Places of the updates that aren't stale or without a price, places of all with a price, and the new latest key."""
+    known = np.flatnonzero(~np.isnan(pdf["price"].to_numpy(dtype=float, na_value=np.nan)))
     # The latest key so far is a running maximum over all known prices, led by the state's key.
     ts, seq = pdf["__ts"].to_numpy(dtype=np.int64)[known], pdf["seq"].to_numpy(dtype=np.int64)[known]
     if key_ts is not None:
         ts, seq = np.append(int(key_ts), ts), np.append(int(key_seq), seq)
+    if not len(ts):
+        return known, known, (None, None)
     order = np.lexsort((seq, ts))
     rank = np.empty(len(ts), np.int64)
     rank[order] = np.cumsum((np.diff(ts[order], prepend=0) != 0) | (np.diff(seq[order], prepend=0) != 0))
     latest = np.maximum.accumulate(rank)
     newer = np.append(True, rank[1:] > latest[:-1])[len(ts) - len(known):][:len(known)]
+    return known[newer], known, (int(ts[rank.argmax()]), int(seq[rank.argmax()]))
+
+
+def guard_steps(pdf: pd.DataFrame, last_price, key_ts, key_seq, limit: float,
+                max_rejections: int | None = None, in_row: int = 0):
+    """Fold one symbol's updates (already in arrival order) into the guard state.
+
+    Returns the per-update statuses, the price in force after each update and
+    the new state: last accepted price, last key and rejections in a row.
+    """
+    prices = pdf["price"].to_numpy(dtype=float, na_value=np.nan)
+    last = np.nan if last_price is None else float(last_price)
+    status = np.full(len(pdf), "null", object)
+    judged, known, key = judged_rows(pdf, key_ts, key_seq)
     status[known] = "stale"
-    judged = known[newer]
     status[judged], good, in_row = judge_prices(prices[judged], last, in_row, limit, max_rejections)
     done = np.zeros(len(pdf), np.int64)
     done[judged] = 1
     in_force = np.append(last, good)[np.cumsum(done)]
-    if len(ts):
-        key_ts, key_seq = int(ts[rank.argmax()]), int(seq[rank.argmax()])
     last = in_force[-1] if len(pdf) else last
-    return status, in_force, (None if np.isnan(last) else float(last), key_ts, key_seq, in_row)
-
-
-def _guard_fn(limit: float, max_rejections: int | None):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.drop_duplicates("seq").sort_values(["__rcv", "seq"], kind="mergesort")
-        last_price, key_ts, key_seq, in_row = state.get if state.exists else (None, None, None, 0)
-        status, good, new_state = guard_steps(pdf, last_price, key_ts, key_seq, limit, max_rejections, in_row)
-        state.update(new_state)
-        before = np.append(np.nan if last_price is None else last_price, good[:-1])
-        known = lambda x: pd.Series(x).where(~np.isnan(x), None).to_numpy()
-        yield pd.DataFrame({
-            "seq": pdf["seq"].astype("int64"), "symbol": pdf["symbol"], "ts": pdf["ts"],
-            "price": pdf["price"], "status": status, "good_price": known(good),
-            "received_at": pdf["received_at"], "previous_price": known(before),
-        })
-    return fn
-
-
-def price_guard(updates: DataFrame, limit: float = 0.20, max_rejections: int | None = None) -> DataFrame:
-    """Guard statuses of a (streaming or batch) frame of price updates.
-
-    With ``max_rejections``, a symbol that really moved to a new level, as after a
-    split, is not rejected for good: after so many rejections in a row its next
-    price is accepted, with the status ``shift``.
-
-    On a stream, every update is emitted with its status, however late it comes. A
-    redelivered copy can't pass the key of its original and so changes nothing; it
-    is emitted again, and ``first_statuses`` keeps the original's row.
+    return status, in_force, (None if np.isnan(last) else float(last), *key, in_row)
+
+
+def last_accepted(prices: np.ndarray, limit: float, max_rejections: int | None) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """For each price, if it is accepted, which is the last one accepted after it; and the stretches without a jump."""
+    jumps = np.flatnonzero(is_rejected(prices[1:], prices[:-1], limit)).tolist()
+    ends = [*jumps, len(prices) - 1]
+    stretches = list(zip([0, *(j + 1 for j in jumps)], ends))
+    found = np.arange(len(prices))
+    for start, end in reversed(stretches):
+        at, span = end + 1, 64
+        until = len(prices) if max_rejections is None else min(len(prices), at + max_rejections)
+        while at < until:
+            near = np.flatnonzero(~is_rejected(prices[at:min(at + span, until)], prices[end], limit))
+            if len(near):
+                at += near[0]
+                break
+            at, span = min(at + span, until), 2 * span
+        found[start:end + 1] = found[at] if at < len(prices) else end
+    return found, stretches
+
+
+def entry_bounds(price: float, limit: float) -> tuple[float, float]:
+    """The lowest and the highest last price from which ``price`` is accepted, to the last bit.
+
+    Up to a limit of one half the differences near these bounds are exact, so
+    rounding can't accept a price beyond them.
+    """
+    accepts = lambda last: not is_rejected(price, last, limit)
+    bounds = []
+    for bound, outside in ((price / (1 + limit), 0.0), (price / (1 - limit), np.inf)):
+        while accepts(np.nextafter(bound, outside)):
+            bound = np.nextafter(bound, outside)
+        while not accepts(bound):
+            bound = np.nextafter(bound, price)
+        bounds.append(float(bound))
+    return bounds[0], bounds[1]
+
+
+def piece_summary(prices: np.ndarray, limit: float, max_rejections: int | None) -> dict:
+    """What these prices make of any last accepted price they may start with.
+
+    Each answer is a range of last prices and the state they end in; the first
+    range that holds the last price counts. Outside all of them every price is
+    rejected. With ``max_rejections`` there is one for each price that may be the
+    first accepted, since it also depends on how many were rejected before.
     """
-    ship_package(updates.sparkSession)
-    src = updates if updates.isStreaming else distinct_updates(updates)
-    prepared = src.select("seq", "symbol", "ts", "price", "received_at",
-                          F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
-    return prepared.groupBy("symbol").applyInPandasWithState(
-        _guard_fn(limit, max_rejections), GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
+    low, high, place, end = [], [], [], []
+    if len(prices):
+        found, stretches = last_accepted(prices, limit, max_rejections)
+        if max_rejections is not None:
+            stretches = [(i, i) for i in range(min(len(prices), max_rejections + 1))]
+        for start, stop in stretches:
+            held = prices[start:stop + 1]
+            held = held[held > 0]  # others are only accepted where there is no last price above 0
+            a, b = (entry_bounds(held.min(), limit)[0], entry_bounds(held.max(), limit)[1]) if len(held) else (np.inf, -np.inf)
+            if max_rejections is None and (not len(held) or any(x <= a and b <= y for x, y in zip(low, high))):
+                continue
+            low.append(a), high.append(b), place.append(start), end.append(found[start])
+    at = np.array(end, int)
+    return {"prices": len(prices), "low": low, "high": high, "place": place, "exit": prices[at].tolist(),
+            "exit_in_row": (len(prices) - 1 - at).tolist(),
+            "free_exit": float(prices[found[0]]) if len(prices) else None, "free_in_row": len(prices) - 1 - int(found[0]) if len(prices) else None}
+
+
+def leave_piece(summary, last: float | None, in_row: int, max_rejections: int | None) -> tuple[float | None, int]:
+    """Last accepted price and rejections in a row after a piece that starts with the given ones."""
+    if summary["prices"] and (last is None or not last > 0):
+        return summary["free_exit"], summary["free_in_row"]
+    for low, high, place, price, rejected in zip(*(summary[c] for c in ("low", "high", "place", "exit", "exit_in_row"))):
+        if low <= last <= high or (max_rejections is not None and place == max_rejections - in_row):
+            return price, rejected
+    return last, in_row + summary["prices"]
+
+
+# Rows of a piece: updates, and before a symbol's first one the state it was left in, with ``in_row`` set.
+STATE = "symbol string, price double, __ts long, seq long, in_row int"
+JUDGED = f"{GUARD_OUTPUT}, __ts long, in_row int"
+NO_STATE = (None, None, None, 0)
+KEYS = "piece int, runs int, first string, last string, key_ts long, key_seq long"
+SUMMARY = ("piece int, prices long, low array<double>, high array<double>, place array<int>, exit array<double>, "
+           "exit_in_row array<int>, free_exit double, free_in_row int")
+
+
+class Run(NamedTuple):
+    """One symbol's updates in a piece; ``state`` is None unless the piece holds the symbol's beginning."""
+
+    symbol: str | None
+    state: tuple | None
+    updates: pd.DataFrame
+
+
+def runs_of(batches: Iterator[pd.DataFrame]) -> list[Run]:
+    held = [b for b in batches if len(b)]
+    if not held:
+        return []
+    pdf = pd.concat(held, ignore_index=True)
+    codes, _ = pd.factorize(pdf["symbol"], use_na_sentinel=False)
+    cuts = (np.flatnonzero(np.diff(codes)) + 1).tolist()
+    found = []
+    for start, end in zip([0, *cuts], [*cuts, len(pdf)]):
+        run, state = pdf.iloc[start:end], None
+        first = run.iloc[0]
+        if not pd.isna(first["in_row"]):
+            run = run.iloc[1:]
+            key = (None, None) if pd.isna(first["__ts"]) else (int(first["__ts"]), int(first["seq"]))
+            state = (None if pd.isna(first["price"]) else float(first["price"]), *key, int(first["in_row"]))
+        found.append(Run(first["symbol"], state, run))
+    return found
+
+
+def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: float = 0.20,
+                    max_rejections: int | None = None, pieces: int | None = None) -> DataFrame:
+    """Judge updates in arrival order, starting from each symbol's ``state``.
+
+    Returns a row per update (distinct by ``seq``), and one with a null ``status``
+    per symbol that holds its new state. ``pieces`` tasks, by default as many as a
+    shuffle has, get about as many rows each, whatever their symbols. The driver
+    only chains one short summary per piece.
+    """
+    if not 0 <= limit <= 0.5:
+        raise ValueError("the limit must be between 0 and one half")
+    spark = updates.sparkSession
+    ship_package(spark)
+    rows = distinct_updates(updates).select(
+        "symbol", "seq", "ts", "price", "received_at", F.lit(None).cast("int").alias("in_row"),
+        F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
+    if state is not None:
+        rows = rows.unionByName(state.withColumn("__rcv", F.lit(-(1 << 63))), allowMissingColumns=True)
+    order = ("symbol", "__rcv", "seq")
+    pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        runs = runs_of(batches)
+        if runs:
+            _, key_ts, key_seq, _ = runs[-1].state or NO_STATE
+            *_, key = judged_rows(runs[-1].updates, key_ts, key_seq)
+            yield pd.DataFrame([(TaskContext.get().partitionId(), len(runs), runs[0].symbol, runs[-1].symbol, *key)],
+                               columns=["piece", "runs", "first", "last", "key_ts", "key_seq"]).astype({"key_ts": "Int64", "key_seq": "Int64"})
+
+    # For pieces that begin in the middle of a symbol: the latest key before them.
+    begun, before, ordered = {}, None, sorted(rows.mapInPandas(keys, KEYS).collect())
+    for piece in ordered:
+        key = None if piece.key_ts is None else (piece.key_ts, piece.key_seq)
+        if before and before.last == piece.first:
+            begun[piece.piece] = latest
+            if piece.runs == 1:
+                key = max((k for k in (key, latest) if k), default=None)
+        before, latest = piece, key
+    goes_on = {a.piece for a, b in zip(ordered, ordered[1:]) if b.piece in begun}
+    within = {p.piece for p in ordered if p.piece in begun and p.runs == 1}
+
+    def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece = TaskContext.get().partitionId()
+        if piece in goes_on:
+            last = runs_of(batches)[-1]
+            key = (begun[piece] or (None, None)) if piece in within else (last.state or NO_STATE)[1:3]
+            judged, *_ = judged_rows(last.updates, *key)
+            summary = piece_summary(last.updates["price"].to_numpy(dtype=float)[judged], limit, max_rejections)
+            if piece not in within:  # its start is known, so one number says all
+                price, in_row = leave_piece(summary, *(last.state or NO_STATE)[::3], max_rejections)
+                summary |= {c: [] for c in ("low", "high", "place", "exit", "exit_in_row")} | {"free_exit": price, "free_in_row": in_row}
+            yield pd.DataFrame({"piece": [piece], **{name: [value] for name, value in summary.items()}})
+
+    known = {s.piece: s for s in rows.mapInPandas(summaries, SUMMARY).collect()} if goes_on else {}
+    starts, leaving = {}, (None, 0)
+    for piece in (p.piece for p in ordered):
+        if piece in begun:
+            starts[piece] = (leaving[0], *(begun[piece] or (None, None)), leaving[1])
+        if piece in within and piece in known:
+            leaving = leave_piece(known[piece], *leaving, max_rejections)
+        elif piece in known:
+            leaving = known[piece].free_exit, known[piece].free_in_row
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece = TaskContext.get().partitionId()
+        runs = runs_of(batches)
+        for n, (symbol, state, pdf) in enumerate(runs):
+            state = starts[piece] if n == 0 and piece in starts else state or NO_STATE
+            status, good, new_state = guard_steps(pdf, *state[:3], limit, max_rejections, state[3])
+            before = np.append(np.nan if state[0] is None else state[0], good[:-1])
+            yield pd.DataFrame({
+                "seq": pdf["seq"], "symbol": pdf["symbol"], "ts": pdf["ts"], "price": pdf["price"], "status": status,
+                "good_price": good, "received_at": pdf["received_at"], "previous_price": before[:len(pdf)], "__ts": pdf["__ts"],
+                "in_row": np.zeros(len(pdf), int)})
+            if n < len(runs) - 1 or piece not in goes_on:
+                price, key_ts, key_seq, in_row = new_state
+                yield pd.DataFrame({
+                    "seq": pd.array([key_seq], "Int64"), "symbol": [symbol], "ts": pd.to_datetime([None]), "price": [price], "status": [None],
+                    "good_price": [np.nan], "received_at": pd.to_datetime([None]), "previous_price": [np.nan],
+                    "__ts": pd.array([key_ts], "Int64"), "in_row": [in_row]})
+
+    return rows.mapInPandas(judge, JUDGED)
+
+
+def new_state(judged: DataFrame) -> DataFrame:
+    """The state rows of ``guard_in_pieces``, as it takes them for the next updates."""
+    return judged.filter(F.col("status").isNull()).select("symbol", "price", "__ts", "seq", "in_row")
 
 
 def first_statuses(emitted: DataFrame) -> DataFrame:
@@ -221,136 +389,7 @@ def quote_snapshot_from_guard(guarded: DataFrame, updates: DataFrame, watchlist:
     return snapshot_freshness(newest_accepted(guarded), updates, watchlist, as_of, ttl_seconds)
 
 
-# ---------------------------------------------------------------------------
-# Exact parallel backfill of the guard over a whole history.
-
-_CHUNK_FOLD = ("symbol string, chunk long, folded boolean, folded_entry double, exit_price double, "
-               "lo array<double>, hi array<double>")
-_CHUNK_GUESS = "symbol string, chunk long, entry_price double, needs_fold boolean"
-
-
-def _capture_intervals(prices: np.ndarray, limit: float):
-    """Entry prices L > 0 under which some eligible price would be accepted, as merged [lo, hi] intervals."""
-    if len(prices) == 0:
-        return [], []
-    order = np.argsort(prices / (1.0 + limit))
-    lo, hi = (prices / (1.0 + limit))[order], (prices / (1.0 - limit))[order]
-    out_lo, out_hi = [lo[0]], [hi[0]]
-    for a, b in zip(lo[1:], hi[1:]):
-        if a <= out_hi[-1]:
-            out_hi[-1] = max(out_hi[-1], b)
-        else:
-            out_lo.append(a)
-            out_hi.append(b)
-    return out_lo, out_hi
-
-
-def _chunk_fn(limit: float, rows_out: bool):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__rcv", "seq"], kind="mergesort")
-        first = pdf.iloc[0]
-        entry = None if pd.isna(first["entry_price"]) else float(first["entry_price"])
-        kt = None if pd.isna(first["entry_ts"]) else int(first["entry_ts"])
-        ks = None if pd.isna(first["entry_seq"]) else int(first["entry_seq"])
-        status, good, (exit_price, *_) = guard_steps(pdf, entry, kt, ks, limit)
-        if rows_out:
-            return pd.DataFrame({
-                "seq": pdf["seq"].astype("int64"), "symbol": pdf["symbol"], "ts": pdf["ts"],
-                "price": pdf["price"], "status": status,
-                "good_price": pd.Series(good).where(~np.isnan(good), None).to_numpy()})
-        eligible = (status != "null") & (status != "stale")
-        lo, hi = _capture_intervals(pdf["price"].to_numpy(dtype=float)[eligible], limit)
-        return pd.DataFrame({"symbol": [first["symbol"]], "chunk": [int(first["chunk"])], "folded": [True],
-                             "folded_entry": [entry], "exit_price": [exit_price], "lo": [lo], "hi": [hi]})
-    return fn
-
-
-def _scan_fn(margin: float = 1e-9):
-    """Walk one symbol's chunk summaries in order, carrying the accepted price.
-
-    A chunk folded with the carried price passes on its exit. A chunk none of
-    whose capture intervals (widened by ``margin``) holds the carried price
-    rejects every eligible update and passes the price on unchanged. Any other
-    chunk is marked for a fold with the carried price, and its last exit is
-    carried on as a guess so that later chunks are refolded in the same pass.
-    """
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        carried = None
-        entries, needs = [], []
-        for r in pdf.itertuples():
-            entries.append(carried)
-            fe = None if pd.isna(r.folded_entry) else float(r.folded_entry)
-            ex = None if pd.isna(r.exit_price) else float(r.exit_price)
-            lo, hi = list(r.lo), list(r.hi)
-            rejects_all = len(lo) == 0 or (carried is not None and carried > 0 and not any(
-                a * (1 - margin) <= carried <= b * (1 + margin) for a, b in zip(lo, hi)))
-            if fe == carried:
-                needs.append(False)
-                carried = ex
-            elif rejects_all:
-                needs.append(False)
-            else:
-                needs.append(True)
-                carried = ex
-        return pd.DataFrame({"symbol": pdf["symbol"], "chunk": pdf["chunk"],
-                             "entry_price": entries, "needs_fold": needs})
-    return fn
-
-
-def price_guard_backfill(updates: DataFrame, limit: float = 0.20, chunk_seconds: int = 3600) -> DataFrame:
-    """Guard statuses of a whole history, computed in parallel over (symbol, time chunk) groups.
-
-    Results equal the sequential fold in arrival order. Each chunk of a
-    symbol's arrivals is one bounded group, so a symbol with a large share of
-    the updates is spread over many tasks:
-
-    * the key an update must beat (the latest event key among earlier non-NULL
-      updates) is a running maximum, carried into each chunk from a small
-      per-chunk summary;
-    * the accepted price entering each chunk is resolved by passes. Each fold
-      reports its exit price and the price intervals under which the chunk
-      would accept something. A scan over each symbol's chunk summaries (one
-      row per chunk, not per update) carries the accepted price forward:
-      through chunks folded with that price, and through chunks that provably
-      reject it (a run of rejections, such as after a real split, is crossed at
-      once). Chunks reached with a price they were not folded with are refolded
-      in the next pass, later ones from guessed prices. A fold forgets its entry
-      once it accepts an update, so guesses settle in a few passes; each pass
-      fixes at least the first unresolved chunk of every symbol, so the loop
-      always ends, and it ends only when every chunk is either folded with its
-      entry price or provably rejects it.
-    """
-    spark = updates.sparkSession
-    ship_package(spark)
-    u = (distinct_updates(updates)
-         .select("seq", "symbol", "ts", "price", F.unix_micros("ts").alias("__ts"),
-                 F.unix_micros("received_at").alias("__rcv"))
-         .withColumn("chunk", F.floor(F.col("__rcv") / F.lit(chunk_seconds * 1_000_000)).cast("long")))
-    w_chunks = Window.partitionBy("symbol").orderBy("chunk")
-    keys = (u.filter(F.col("price").isNotNull())
-            .groupBy("symbol", "chunk").agg(F.max(F.struct("__ts", "seq")).alias("k")))
-    entry_keys = (u.select("symbol", "chunk").distinct().join(keys, ["symbol", "chunk"], "left")
-                  .withColumn("ek", F.max("k").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1)))
-                  .select("symbol", "chunk", F.col("ek.__ts").alias("entry_ts"), F.col("ek.seq").alias("entry_seq")))
-    data = u.join(entry_keys, ["symbol", "chunk"]).checkpoint(eager=True)
-
-    def fold(todo: DataFrame) -> DataFrame:
-        return (data.join(todo.select("symbol", "chunk", "entry_price"), ["symbol", "chunk"])
-                .groupBy("symbol", "chunk").applyInPandas(_chunk_fn(limit, False), _CHUNK_FOLD))
-
-    def scan(summary: DataFrame) -> DataFrame:
-        return summary.groupBy("symbol").applyInPandas(_scan_fn(), _CHUNK_GUESS).checkpoint(eager=True)
-
-    summary = fold(entry_keys.select("symbol", "chunk", F.lit(None).cast("double").alias("entry_price")))
-    summary = summary.checkpoint(eager=True)
-    while True:
-        guesses = scan(summary)
-        todo = guesses.filter("needs_fold")
-        if todo.isEmpty():
-            break
-        refolded = fold(todo)
-        summary = (summary.join(todo.select("symbol", "chunk"), ["symbol", "chunk"], "left_anti")
-                   .unionByName(refolded)).checkpoint(eager=True)
-    return (data.join(guesses.select("symbol", "chunk", "entry_price"), ["symbol", "chunk"])
-            .groupBy("symbol", "chunk").applyInPandas(_chunk_fn(limit, True), GUARD_ROWS))
+def price_guard_backfill(updates: DataFrame, limit: float = 0.20, pieces: int | None = None) -> DataFrame:
+    """Guard statuses of a whole history, equal to those of a stream that saw it in arrival order."""
+    judged = guard_in_pieces(updates, None, limit, pieces=pieces).filter(F.col("status").isNotNull())
+    return judged.select("seq", "symbol", "ts", "price", "status", "good_price")

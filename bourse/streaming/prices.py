@@ -3,41 +3,56 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.price_guard import (GUARD_OUTPUT, first_statuses, level_shifts, newest_accepted, price_guard,
-                                     snapshot_freshness)
+from ..operators.price_guard import (GUARD_OUTPUT, JUDGED, first_statuses, guard_in_pieces, level_shifts, new_state,
+                                     newest_accepted, snapshot_freshness)
 from ..session import work_dir
 from ..sources.landed import read_landed, table_path
 from .runner import DEFAULT_FILES_PER_TRIGGER, read_stream, run_available
 
 
-def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float = 0.20,
-                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                    max_rejections: int | None = None) -> str:
-    """Guard the price updates landed under ``source`` into ``out_dir``.
+def guard_batches(spark: SparkSession, source: str, out_dir: str, limit: float, max_files_per_trigger: int | None,
+                  max_rejections: int | None, use: Callable[[DataFrame, int], None]) -> None:
+    """Guard the price updates landed under ``source`` and pass every micro-batch on to ``use``.
 
-    ``out_dir/guarded`` receives every update with its status, one folder per micro-batch;
-    ``out_dir/_checkpoint`` holds offsets and per-symbol state, so a rerun after
-    a stop neither loses nor repeats updates.
+    ``out_dir/judged`` holds each micro-batch's updates with their statuses, and the
+    state that its symbols were left in, which the next one starts from.
     """
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        folder = lambda n: os.path.join(out_dir, "judged", f"batch={n}")
+        state = None
+        if batch_id:  # a missing folder is an error here: last accepted prices would be forgotten
+            state = new_state(spark.read.schema(JUDGED).parquet(folder(batch_id - 1)))
+        guard_in_pieces(batch, state, limit, max_rejections).write.mode("overwrite").parquet(folder(batch_id))
+        use(spark.read.schema(JUDGED).parquet(folder(batch_id)).filter(F.col("status").isNotNull()), batch_id)
+
     stream = read_stream(spark, source, schemas.PRICE_UPDATES, max_files_per_trigger)
-    guarded = price_guard(stream, limit, max_rejections)
-    sink = os.path.join(out_dir, "guarded")
+    run_available(stream.writeStream.foreachBatch(judge), os.path.join(out_dir, "_checkpoint"))
+
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+def run_price_guard(spark: SparkSession, source: str, out_dir: str, limit: float = 0.20,
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                    max_rejections: int | None = None) -> str:
+    """Guard the price updates landed under ``source``; returns the folder of judged micro-batches.
 
-    run_available(guarded.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
-    return sink
+    ``out_dir/_checkpoint`` holds the offsets, so a rerun after a stop neither
+    loses nor repeats updates. With ``max_rejections``, a symbol that really moved
+    to a new level, as after a split, is not rejected for good: after so many
+    rejections in a row its next price is accepted, with the status ``shift``.
+    """
+    guard_batches(spark, source, out_dir, limit, max_files_per_trigger, max_rejections, lambda batch, batch_id: None)
+    return os.path.join(out_dir, "judged")
 
 
 def guarded_updates(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per update of a guarded stream."""
-    return first_statuses(spark.read.schema(f"{GUARD_OUTPUT}, batch int").parquet(sink))
+    """One row per update of a guarded stream; one delivered again keeps its first status."""
+    judged = spark.read.schema(f"{GUARD_OUTPUT}, batch int").parquet(sink)
+    return first_statuses(judged.filter(F.col("status").isNotNull()))
 
 
 def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_seconds: int = 60,
@@ -49,22 +64,17 @@ def run_quote_snapshot(spark: SparkSession, source: str, out_dir: str, ttl_secon
     newest arrival wins), so the table is current after every batch and a
     restart resumes from the checkpoint.
     """
-    stream = read_stream(spark, source, schemas.PRICE_UPDATES, max_files_per_trigger)
-    guarded = price_guard(stream, limit, max_rejections)
     snap_dir = os.path.join(out_dir, "snapshot")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(out_dir, "newest", f"batch={batch_id}")
-        newest_accepted(batch).write.mode("overwrite").parquet(folder)  # the stateful fold runs once
-        new = spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)
+        new = newest_accepted(batch)
         merged = new
         if batch_id:  # a missing folder is an error here: symbols without a price in this batch would be lost
             prev = spark.read.schema(SNAPSHOT_SCHEMA).parquet(os.path.join(snap_dir, f"batch={batch_id - 1}"))
             merged = prev.join(new.select("symbol"), "symbol", "left_anti").unionByName(new)
         merged.write.mode("overwrite").parquet(os.path.join(snap_dir, f"batch={batch_id}"))
 
-    writer = guarded.writeStream.foreachBatch(merge)
-    run_available(writer, os.path.join(out_dir, "_checkpoint"))
+    guard_batches(spark, source, out_dir, limit, max_files_per_trigger, max_rejections, merge)
     return snap_dir
 
 

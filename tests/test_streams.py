@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bourse.operators.price_guard import guard_steps, jump_flags, level_shifts
+from bourse.operators.price_guard import (guard_in_pieces, guard_steps, judge_prices, jump_flags, leave_piece, level_shifts,
+                                          new_state, piece_summary)
 from bourse.plans import quotes
 from bourse.streaming import candles, news as news_stream, prices
 from oracle import assert_same
@@ -83,6 +84,42 @@ def test_guard_equals_a_loop_over_random_updates():
         assert [None if np.isnan(g) else g for g in [*good, *good_rest]] == [want[s][1] for s in pdf["seq"]]
 
 
+@pytest.mark.parametrize("max_rejections", [None, 0, 3])
+def test_pieces_say_what_they_make_of_any_price(max_rejections):
+    rng = np.random.default_rng(6)
+    for turn in range(150):
+        levels = rng.choice([0.0, 1.0, 50.0, 61.0, 100.0, 120.0, 150.0], rng.integers(1, 5))
+        held = rng.choice(levels, rng.integers(1, 60)) * rng.choice([1.0, 1.01, 0.9, 1.2], 1)
+        summary = piece_summary(held, 0.2, max_rejections)
+        for last in [None, 0.0, 50.0 / 1.2, 62.5, 125.0, *rng.uniform(30, 200, 5), *held[:3]]:
+            for in_row in range((max_rejections or 0) + 1):
+                _, good, after = judge_prices(held, np.nan if last is None else last, in_row, 0.2, max_rejections)
+                assert leave_piece(summary, last, in_row, max_rejections) == (good[-1], after)
+
+
+@pytest.mark.parametrize("max_rejections", [None, 2])
+def test_guard_of_one_busy_symbol_in_many_pieces(spark, max_rejections):
+    rng = np.random.default_rng(8)
+    start = datetime(2026, 6, 30, 4)
+    # Prices made up for the test: A has nine tenths of the updates, halves for good and comes back; some come late.
+    rows = []
+    for i in range(3000):
+        symbol, level = ("A", 50.0 if 900 < i < 2200 else 100.0) if i % 10 else ("BC"[i % 20 // 10], 10.0)
+        price = None if rng.random() < 0.01 else float(level * rng.choice([1, 1, 1, 1.1, 0.95, 100, 0.1], p=[0.3, 0.3, 0.3, 0.04, 0.04, 0.01, 0.01]))
+        rows.append((i, symbol, start + dt.timedelta(seconds=i - int(rng.choice([0, 0, 0, 40]))), price, 1, start + dt.timedelta(seconds=i)))
+    columns = "seq long, symbol string, ts timestamp, price double, volume long, received_at timestamp"
+    updates, state, got = pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")]), None, {}
+    for part in (rows[:1200], rows[1200:1250], rows[1250:]):
+        judged = guard_in_pieces(spark.createDataFrame(part, columns), state, 0.2, max_rejections, pieces=7).checkpoint()
+        state = new_state(judged)
+        got |= {r.seq: (r.status, r.good_price) for r in judged.filter("status IS NOT NULL").collect()}
+    assert sorted(r.symbol for r in state.collect()) == ["A", "B", "C"]
+    for _, one in updates.groupby("symbol"):
+        one = one.assign(__ts=one["ts"].astype("datetime64[us]").astype("int64"))
+        status, good, _ = guard_steps(one, None, None, None, 0.2, max_rejections)
+        assert [got[s] for s in one["seq"]] == [(a, None if np.isnan(b) else b) for a, b in zip(status, good)]
+
+
 def test_level_shifts_name_the_last_shift(spark, scratch):
     # Prices made up for the test: B halves for good, C has no price at all.
     made = [("B", 100.0), ("B", 50.0), ("C", None), ("B", 51.0), ("B", 50.0), ("B", 52.0), ("A", 7.0)]
@@ -178,7 +215,7 @@ def test_quote_snapshot_stream_equals_batch(spark, root_small, scratch):
 def test_parallel_backfill_equals_sequential_replay(spark, root_small):
     from bourse.operators.price_guard import price_guard_backfill
     from bourse.sources.landed import read_landed
-    got = price_guard_backfill(read_landed(spark, root_small, "price_updates"), chunk_seconds=1800).toPandas()
+    got = price_guard_backfill(read_landed(spark, root_small, "price_updates"), pieces=23).toPandas()
     want = guard_replay(pq.read_table(os.path.join(root_small, "price_updates.parquet")).to_pandas())
     assert len(got) == len(want)
     for r in got.itertuples():
@@ -195,6 +232,6 @@ def test_backfill_crosses_long_rejection_runs(spark):
     rows = [(i, "AAA", t0 + dt.timedelta(minutes=10 * i), p, 1, t0 + dt.timedelta(minutes=10 * i))
             for i, p in enumerate(prices_)]
     df = spark.createDataFrame(rows, "seq long, symbol string, ts timestamp, price double, volume long, received_at timestamp")
-    got = price_guard_backfill(df, chunk_seconds=600).orderBy("seq").collect()
+    got = price_guard_backfill(df, pieces=9).orderBy("seq").collect()
     assert [r.status for r in got[:3]] == ["accepted"] * 3
     assert all(r.status == "rejected" and r.good_price == 102.0 for r in got[3:])
