@@ -27,6 +27,7 @@ ROUNDS = 3  # of fitting the pieces
 SHARED_USES = 200  # of each group's pieces, spread as in all groups together
 COMMON = 1 << 16  # at most so many words make up more than this share of all tokens each; every task holds them
 COUNTED_BYTES = 16_000_000  # of text whose words a task counts before it passes the counts on
+PRECISION = 1 << 20  # word scores are multiples of its inverse, so they compress well and their sums don't depend on the order
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -71,7 +72,7 @@ class Model:
         seen = np.maximum(counts - self.discount, 0) / total
         with np.errstate(divide="ignore"):
             both = np.logaddexp(np.log(seen), np.log(unseen) + spelled)
-        return (both + np.log1p(-self.end)) / np.log(10)
+        return np.rint((both + np.log1p(-self.end)) / np.log(10) * PRECISION) / PRECISION
 
 
 def count_words(texts: DataFrame, groups: int) -> DataFrame:

@@ -54,14 +54,15 @@ def whole_tokens(model: bytes) -> list[str] | None:
 
 
 class TokenCounter:
-    """Counts tokens of texts; remembers the counts of up to ``limit`` merged segments at a time."""
+    """Counts tokens of texts; remembers the counts of merged segments in about ``limit`` bytes."""
 
-    def __init__(self, model: bytes, whole: list[str] | None, limit: int = 800_000):
+    def __init__(self, model: bytes, whole: list[str] | None, limit: int = 200_000_000):
         import sentencepiece
 
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
         self.whole, self.limit = whole, limit
         self.counts = dict.fromkeys(whole or (), 1)
+        self.held_bytes = 0
 
     def count(self, texts: list[str]) -> list[int]:
         if self.whole is None:
@@ -69,11 +70,12 @@ class TokenCounter:
         segments = [SEGMENT.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         distinct = set().union(*segments)
         unseen = list(distinct.difference(self.counts))
-        if len(self.counts) + len(unseen) > self.limit:
-            self.counts = dict.fromkeys(self.whole, 1)
+        if self.held_bytes > self.limit:
+            self.counts, self.held_bytes = dict.fromkeys(self.whole, 1), 0
             unseen = list(distinct.difference(self.counts))
         if unseen:
             self.counts.update(zip(unseen, _length(self.encode, unseen)))
+            self.held_bytes += sum(8 * len(s) + 200 for s in unseen)
         return [sum(map(self.counts.__getitem__, s)) for s in segments]
 
 

@@ -61,6 +61,17 @@ class WordIds(dict):
         if not all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()):
             self.split = None
         self.parts: dict[str, bytes] = {}
+        self.held_bytes = 0
+
+    def forget(self) -> None:
+        self.clear()
+        self.parts.clear()
+        self.held_bytes = 0
+
+    def keep(self, known: dict[str, bytes], word: str, ids: bytes) -> bytes:
+        known[word] = ids
+        self.held_bytes += 8 * len(word) + len(ids) + 200
+        return ids
 
     def __missing__(self, word: str) -> bytes:
         if self.split and PLAIN(word):
@@ -71,12 +82,10 @@ class WordIds(dict):
                 ids = b"".join([self.parts.get(p) or self.part(p) for p in self.split(lower)])
         else:
             ids = as_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
-        return ids
+        return self.keep(self, word, ids)
 
     def part(self, part: str) -> bytes:
-        ids = self.parts[part] = as_ids([t.id for t in self.merge(part.translate(self.letters))])
-        return ids
+        return self.keep(self.parts, part, as_ids([t.id for t in self.merge(part.translate(self.letters))]))
 
 
 def as_ids(ids: list[int]) -> bytes:
@@ -87,11 +96,11 @@ class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, exactly as the tokenizer does.
 
     ``vocabulary`` is the content of a tokenizer JSON file. If white space only
-    separates words, the ids of each word are remembered, for about ``limit``
-    words at a time; otherwise every text is encoded whole.
+    separates words, the ids of each word are remembered, in about ``limit`` bytes;
+    otherwise every text is encoded whole.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 600_000):
+    def __init__(self, vocabulary: str, limit: int = 200_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -107,9 +116,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.words is None:
             return self.encode_whole(texts)
-        for known in (self.words, self.words.parts):
-            if len(known) > self.limit:
-                known.clear()
+        if self.words.held_bytes > self.limit:
+            self.words.forget()
         ids = self.words.__getitem__
         return [b"".join(map(ids, WORDS.findall(t) if any(c in t for c in OTHER_SEPARATORS) else t.split()))
                 for t in texts]

@@ -108,11 +108,7 @@ def test_machine_learns_pairs_of_terms():
     labels = np.array([y for _, y in rows])
     known = np.flatnonzero(np.bincount(np.concatenate(terms), minlength=toxicity.BUCKETS) > 1)
     assert len(known) < 40
-    sure, toxicity.SURE = toxicity.SURE, 0.0
-    try:
-        machine = toxicity.fit(terms[:1000], labels[:1000])
-    finally:
-        toxicity.SURE = sure
+    machine = toxicity.fit_calibrated(terms[:1000], labels[:1000])
     right = [(machine.score(t) >= 0.5) == y for t, y in rows[1000:]]
     assert sum(right) > 0.95 * len(right)
 

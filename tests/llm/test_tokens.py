@@ -1,6 +1,8 @@
 """Token counts, packing and token files against the tokenizers themselves."""
 
 import os
+import random
+import sys
 
 import numpy as np
 import pytest
@@ -98,3 +100,20 @@ def test_token_files_round_trip(spark, encoder, scratch, monkeypatch):
         ids += b"\2\0\0\0"
         assert (row.start, row.n_tokens, bytes(row.ids)) == (at, len(ids) // 4, ids)
         at += len(ids) // 4
+
+
+def test_remembered_words_stay_under_a_set_size():
+    """Text without spaces makes every paragraph a word of its own."""
+    draw = random.Random(6)
+    texts = ["".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(400)) for _ in range(300)]
+    encoder = WordEncoder(read_vocabulary(VOCABULARY), limit=200_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    counter = token_counts.TokenCounter(model, token_counts.whole_tokens(model), limit=200_000)
+    for at in range(0, 300, 20):
+        part = texts[at:at + 20]
+        assert encoder.encode(part) == encoder.encode_whole(part)
+        assert counter.count(part) == [len(ids) for ids in counter.encode(part, num_threads=1)]
+        held = sum(sys.getsizeof(k) + sys.getsizeof(v) for known in (encoder.words, encoder.words.parts) for k, v in known.items())
+        assert held <= encoder.words.held_bytes < 200_000 + 20 * 10_000
+        assert sum(map(sys.getsizeof, set(counter.counts).difference(counter.whole))) <= counter.held_bytes < 200_000 + 20 * 5_000
