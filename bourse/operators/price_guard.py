@@ -32,7 +32,7 @@ from ..session import ship_package
 from ..functions.signals import is_price_jump
 
 GUARD_ROWS = "seq long, symbol string, ts timestamp, price double, status string, good_price double"
-GUARD_OUTPUT = f"{GUARD_ROWS}, received_at timestamp, previous_price double"
+GUARD_OUTPUT = f"{GUARD_ROWS}, received_at timestamp, previous_price double, volume long"
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
@@ -259,7 +259,7 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
     spark = updates.sparkSession
     ship_package(spark)
     rows = distinct_updates(updates).select(
-        "symbol", "seq", "ts", "price", "received_at", F.lit(None).cast("int").alias("in_row"),
+        "symbol", "seq", "ts", "price", "volume", "received_at", F.lit(None).cast("int").alias("in_row"),
         F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
     if state is not None:
         rows = rows.unionByName(state.withColumn("__rcv", F.lit(-(1 << 63))), allowMissingColumns=True)
@@ -318,14 +318,14 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
             before = np.append(np.nan if state[0] is None else state[0], good[:-1])
             yield pd.DataFrame({
                 "seq": pdf["seq"], "symbol": pdf["symbol"], "ts": pdf["ts"], "price": pdf["price"], "status": status,
-                "good_price": good, "received_at": pdf["received_at"], "previous_price": before[:len(pdf)], "__ts": pdf["__ts"],
-                "in_row": np.zeros(len(pdf), int)})
+                "good_price": good, "received_at": pdf["received_at"], "previous_price": before[:len(pdf)],
+                "volume": pdf["volume"].astype("Int64"), "__ts": pdf["__ts"], "in_row": np.zeros(len(pdf), int)})
             if n < len(runs) - 1 or piece not in goes_on:
                 price, key_ts, key_seq, in_row = new_state
                 yield pd.DataFrame({
                     "seq": pd.array([key_seq], "Int64"), "symbol": [symbol], "ts": pd.to_datetime([None]), "price": [price], "status": [None],
                     "good_price": [np.nan], "received_at": pd.to_datetime([None]), "previous_price": [np.nan],
-                    "__ts": pd.array([key_ts], "Int64"), "in_row": [in_row]})
+                    "volume": pd.array([None], "Int64"), "__ts": pd.array([key_ts], "Int64"), "in_row": [in_row]})
 
     return rows.mapInPandas(judge, JUDGED)
 

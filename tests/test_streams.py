@@ -13,7 +13,7 @@ import pytest
 from bourse.operators.price_guard import (guard_in_pieces, guard_steps, judge_prices, jump_flags, leave_piece, level_shifts,
                                           new_state, piece_summary)
 from bourse.plans import quotes
-from bourse.streaming import candles, news as news_stream, prices
+from bourse.streaming import candles, news as news_stream, prices, trades
 from oracle import assert_same
 
 
@@ -154,6 +154,47 @@ def test_price_guard_stream_with_restart_equals_replay(spark, root_small, scratc
         assert (r.good_price is None or np.isnan(r.good_price)) if last is None else r.good_price == pytest.approx(last)
 
 
+def test_trade_bars_with_late_repeated_and_false_prices(spark, scratch):
+    # Trades made up for the test, in two files and two runs: (seq, second, price, volume).
+    files = [[(1, 5, 100.0, 1), (2, 10, 101.0, 2), (3, 20, 1000.0, 4), (4, 61, 102.0, 8), (5, 62, None, 16), (6, 63, 0.0, 32)],
+             [(2, 10, 101.0, 2), (3, 20, 1000.0, 4), (7, 3, 99.0, 64), (8, 4, 500.0, 128), (9, 3700, 103.0, 256)]]
+    start, source, out = datetime(2026, 6, 30, 5), os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    arrived = 0
+    got = []
+    for n, made in enumerate(files):
+        rows = []
+        for seq, second, price, volume in made:
+            arrived += 1
+            rows.append((seq, "A", start + dt.timedelta(seconds=second), price, volume, start + dt.timedelta(hours=2, seconds=arrived)))
+        table = pa.table(dict(zip(("seq", "symbol", "ts", "price", "volume", "received_at"), map(list, zip(*rows)))))
+        stamps = pa.timestamp("us", "UTC")
+        for c in ("ts", "received_at"):
+            table = table.set_column(table.schema.get_field_index(c), c, table[c].cast(stamps))
+        pq.write_table(table, os.path.join(source, f"{n}.parquet"))
+        bars = spark.read.parquet(trades.run_trade_bars(spark, source, out)).drop("hour")
+        got.append(sorted(((r.ts - start).seconds // 60, r.open, r.high, r.low, r.close, r.volume, r.trades) for r in bars.collect()))
+    assert got[0] == [(0, 100.0, 101.0, 100.0, 101.0, 3, 2), (1, 102.0, 102.0, 102.0, 102.0, 8, 1)]
+    assert got[1] == [(0, 99.0, 101.0, 99.0, 101.0, 67, 3), (1, 102.0, 102.0, 102.0, 102.0, 8, 1), (61, 103.0, 103.0, 103.0, 103.0, 256, 1)]
+
+
+def test_trade_bars_of_the_landed_updates_equal_a_loop(spark, root_small, scratch):
+    src = split_file(os.path.join(root_small, "price_updates.parquet"), os.path.join(scratch, "in"), 3, "updates")
+    got = spark.read.parquet(trades.run_trade_bars(spark, src, os.path.join(scratch, "out"), max_files_per_trigger=1)).toPandas()
+    updates = pq.read_table(os.path.join(root_small, "price_updates.parquet")).to_pandas().drop_duplicates("seq")
+    held = []
+    for _, one in updates.sort_values(["received_at", "seq"]).groupby("symbol"):
+        one = one.assign(__ts=one["ts"].astype("datetime64[us, UTC]").astype("int64"))
+        status, good, _ = guard_steps(one, None, None, None, 0.2, 10)
+        near = ~((good > 0) & (abs(one["price"] - good) / good > 0.2))
+        held.append(one[(one["price"] > 0) & (np.isin(status, ["accepted", "shift"]) | ((status == "stale") & near))])
+    want = pd.concat(held).sort_values(["ts", "seq"])
+    want = want.groupby(["symbol", want["ts"].dt.floor("min").dt.tz_localize(None)]).agg(
+        open=("price", "first"), high=("price", "max"), low=("price", "min"), close=("price", "last"), volume=("volume", "sum"), trades=("seq", "size"))
+    got = got.drop(columns="hour").set_index(["symbol", "ts"]).sort_index()
+    assert len(got) == len(want) and (got.to_numpy(float) == want[got.columns].sort_index().to_numpy(float)).all()
+
+
 def test_jump_flags_cross_buckets(spark):
     t0 = dt.datetime(2026, 6, 30, 4, 0, 0)
     rows = [(i, "AAA", t0 + dt.timedelta(minutes=50 * i), p, 1, t0 + dt.timedelta(minutes=50 * i))
