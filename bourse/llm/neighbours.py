@@ -19,6 +19,7 @@ LEAF_ROWS = 64  # of the sample
 # Leaves that a query visits over all trees: a share of the leaves of one tree, and some more for small trees.
 VISITED, AT_LEAST = 0.75, 16
 QUERY_BLOCK, ROW_BLOCK = 1024, 4096
+PAIRS = 16_384  # compared exactly at a time, since with many equal vectors all pairs of two blocks may tie
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -104,7 +105,10 @@ def best_pairs(ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray, query_i
     # Products of blocks differ in the last bits; ties are settled by sums that are the same for equal vectors.
     q, r = np.nonzero((near >= last[:, None] - 1e-9) & (near > -np.inf))
     length = lambda x: np.sqrt((x * x).sum(axis=1))
-    cosine = (queries[q] * vectors[r]).sum(axis=1) / (length(queries)[q] * length(vectors)[r])
+    cosine = np.empty(len(q))
+    for part in (slice(at, at + PAIRS) for at in range(0, len(q), PAIRS)):
+        cosine[part] = (queries[q[part]] * vectors[r[part]]).sum(axis=1)
+    cosine /= length(queries)[q] * length(vectors)[r]
     order = np.lexsort((ids[r], -cosine, q))
     q, r, cosine = q[order], r[order], cosine[order]
     rank = np.arange(len(q)) - np.searchsorted(q, q)
@@ -128,7 +132,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
     single task. Returns ``query_id``, ``rank`` (from 1), the id and ``score``;
     ties go to the smaller id. Rows with a null id, a null or zero vector, null or
     non-finite components, or another than the most common number of components
-    take no part.
+    take no part. A query id that occurs several times is asked once; a candidate
+    counts as often as it occurs.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -150,7 +155,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
             leaves = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], leaves], ["id", "vector", "leaves"])
 
-    queries = rows.filter("asks").select("id", "vector")
+    queries = rows.filter("asks").select("id", "vector").groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     folder = work_dir(spark, "query-blocks")
     (queries.mapInArrow(visits, "id long, vector array<double>, leaves array<int>")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -87,6 +88,23 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest(few.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_repeated_query_row_is_asked_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 0.5]), (2, [1.0, 0.5])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, count=3)
+    assert [(r.rank, r.vec_id) for r in found.orderBy("rank").collect()] == [(1, 2), (2, 2), (3, 1)]
+
+
+def test_blocks_of_equal_vectors_need_little_memory():
+    rows, queries = np.ones((4096, 64)), np.ones((256, 64))
+    tracemalloc.start()
+    asked, found, cosine = neighbours.best_pairs(np.arange(4096), rows, np.zeros((4096, 1), int), np.arange(256), queries,
+                                                 np.zeros((256, 1), int), 5)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert used < 150e6 and found[:5].tolist() == [1, 2, 3, 4, 5] and found[-5:].tolist() == [0, 1, 2, 3, 4]
+    assert np.allclose(cosine, 1) and len(asked) == 5 * 256
+
+
 def test_one_vector_of_another_length_does_not_set_the_length(spark):
     ids = spark.range(100).withColumnRenamed("id", "vec_id")
     first = ids.orderBy(F.xxhash64("vec_id")).first().vec_id
