@@ -57,81 +57,104 @@ def init(seed: int = 42, n_in: int = 1) -> np.ndarray:
     return pack(p, n_in)
 
 
-def _sig(x):
-    return 1.0 / (1.0 + np.exp(-x))
-
-
-def _lstm_forward(x, W, U, b):
-    bsz, steps, _ = x.shape
-    h_units = U.shape[0]
-    h = np.zeros((bsz, h_units))
-    c = np.zeros((bsz, h_units))
-    cache, hs = [], []
+def _layer(p: dict, k: int) -> np.ndarray:
+    """A layer's weights as one matrix, which takes the last output, the input and a 1 to the gates."""
+    return np.concatenate([p[f"U{k}"], p[f"W{k}"], p[f"b{k}"][None]])
+
+
+def _lstm_forward(x, V):
+    """Outputs of a layer for ``x`` of shape (steps, inputs, batch), and what its gradient needs."""
+    steps, n_in, bsz = x.shape
+    n = V.shape[1] // 4
+    # A sigmoid is a halved and raised tanh of half its input, so one call does all four gates.
+    half = np.full((4 * n, 1), 0.5, V.dtype)
+    half[2 * n:3 * n] = 1
+    to_gates = V.T * half
+    taken = np.ones((steps + 1, n + n_in + 1, bsz), V.dtype)  # last output, input and 1 of each step
+    taken[0, :n], taken[:-1, n:-1] = 0, x
+    gates = np.empty((steps, 4 * n, bsz), V.dtype)
+    c, tc = np.zeros((steps + 1, n, bsz), V.dtype), np.empty((steps, n, bsz), V.dtype)
     for t in range(steps):
-        z = x[:, t, :] @ W + h @ U + b
-        i, f = _sig(z[:, :h_units]), _sig(z[:, h_units:2 * h_units])
-        g, o = np.tanh(z[:, 2 * h_units:3 * h_units]), _sig(z[:, 3 * h_units:])
-        c_prev, h_prev = c, h
-        c = f * c + i * g
-        tc = np.tanh(c)
-        h = o * tc
-        cache.append((x[:, t, :], h_prev, c_prev, i, f, g, o, tc))
-        hs.append(h)
-    return np.stack(hs, axis=1), cache
-
-
-def _lstm_backward(dh_seq, cache, W, U):
-    """Gradients given dL/dh for every step (zeros where a step's output is unused)."""
-    h_units = U.shape[0]
-    dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros(W.shape[1])
-    dx = np.zeros((dh_seq.shape[0], len(cache), W.shape[0]))
-    dh_next = np.zeros((dh_seq.shape[0], h_units))
-    dc_next = np.zeros_like(dh_next)
-    for t in range(len(cache) - 1, -1, -1):
-        x_t, h_prev, c_prev, i, f, g, o, tc = cache[t]
-        dh = dh_seq[:, t, :] + dh_next
-        do = dh * tc
-        dc = dh * o * (1 - tc ** 2) + dc_next
-        di, df, dg = dc * g, dc * c_prev, dc * i
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g ** 2), do * o * (1 - o)], axis=1)
-        dW += x_t.T @ dz
-        dU += h_prev.T @ dz
-        db += dz.sum(axis=0)
-        dx[:, t, :] = dz @ W.T
-        dh_next = dz @ U.T
+        z = gates[t]
+        np.matmul(to_gates, taken[t], out=z)
+        np.tanh(z, out=z)
+        for sigmoid in (z[:2 * n], z[3 * n:]):
+            sigmoid *= 0.5
+            sigmoid += 0.5
+        np.multiply(z[n:2 * n], c[t], out=c[t + 1])
+        c[t + 1] += z[:n] * z[2 * n:3 * n]
+        np.tanh(c[t + 1], out=tc[t])
+        np.multiply(z[3 * n:], tc[t], out=taken[t + 1, :n])
+    return taken[1:, :n], (taken, c, tc, gates)
+
+
+def _lstm_backward(dh_seq, cache, V):
+    """Gradients of a layer's inputs and weights, given dL/dh for every step (zeros where its output is unused)."""
+    taken, c, tc, gates = cache
+    steps, n, bsz = tc.shape
+    dV, dz = np.zeros_like(V), np.empty((4 * n, bsz), V.dtype)
+    d_taken = np.zeros_like(taken)
+    dc_next = np.zeros((n, bsz), V.dtype)
+    for t in range(steps - 1, -1, -1):
+        z = gates[t]
+        i, f, g, o = z[:n], z[n:2 * n], z[2 * n:3 * n], z[3 * n:]
+        dh = dh_seq[t] + d_taken[t + 1, :n]
+        dc = dh * o
+        dc *= 1 - tc[t] * tc[t]
+        dc += dc_next
+        np.subtract(1, z, out=dz)
+        dz *= z
+        dz[:n] *= dc * g
+        dz[n:2 * n] *= dc * c[t]
+        np.multiply(1 - g * g, dc * i, out=dz[2 * n:3 * n])
+        dz[3 * n:] *= dh * tc[t]
+        dV += taken[t] @ dz.T
+        np.matmul(V, dz, out=d_taken[t])
         dc_next = dc * f
-    return dx, dW, dU, db
+    return d_taken[:-1, n:-1], dV
+
 
+def _by_step(x: np.ndarray) -> np.ndarray:
+    """Windows of shape (batch, steps) or (batch, steps, inputs) as (steps, inputs, batch)."""
+    return np.moveaxis(x.reshape(x.shape[0], x.shape[1], -1), 0, 2)
 
-def predict(flat: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Forecasts for windows ``x`` of shape (batch, steps) or (batch, steps, 1)."""
+
+def predict(flat: np.ndarray, x: np.ndarray, rows: int = 256) -> np.ndarray:
+    """Forecasts for windows ``x`` of shape (batch, steps) or (batch, steps, 1).
+
+    ``rows`` windows are run at once, so memory doesn't grow with the batch.
+    """
     p = unpack(flat)
-    x = x.reshape(x.shape[0], x.shape[1], -1)
-    h1, _ = _lstm_forward(x, p["W1"], p["U1"], p["b1"])
-    h2, _ = _lstm_forward(h1, p["W2"], p["U2"], p["b2"])
-    d1 = h2[:, -1, :] @ p["D1"] + p["c1"]
-    return (d1 @ p["D2"] + p["c2"])[:, 0]
+    out = np.empty(len(x))
+    for at in range(0, len(x), rows):
+        h1, _ = _lstm_forward(_by_step(x[at:at + rows]), _layer(p, 1))
+        h2, _ = _lstm_forward(h1, _layer(p, 2))
+        out[at:at + rows] = ((h2[-1].T @ p["D1"] + p["c1"]) @ p["D2"] + p["c2"])[:, 0]
+    return out
 
 
 def loss_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray):
-    """Mean squared error of a batch and its gradient as a flat vector."""
+    """Mean squared error of a batch and its gradient as a flat vector, in the precision of ``flat``."""
     p = unpack(flat)
-    x = x.reshape(x.shape[0], x.shape[1], -1)
-    h1, cache1 = _lstm_forward(x, p["W1"], p["U1"], p["b1"])
-    h2, cache2 = _lstm_forward(h1, p["W2"], p["U2"], p["b2"])
-    last = h2[:, -1, :]
+    V1, V2 = _layer(p, 1), _layer(p, 2)
+    h1, cache1 = _lstm_forward(_by_step(x), V1)
+    h2, cache2 = _lstm_forward(h1, V2)
+    last = h2[-1].T
     d1 = last @ p["D1"] + p["c1"]
     out = (d1 @ p["D2"] + p["c2"])[:, 0]
-    err = out - y
+    err = out - y.astype(flat.dtype)
     loss = float(np.mean(err ** 2))
-    dout = (2.0 / len(y)) * err[:, None]
+    dout = (2 / len(y)) * err[:, None]
     g = {"D2": d1.T @ dout, "c2": dout.sum(axis=0)}
     dd1 = dout @ p["D2"].T
     g["D1"], g["c1"] = last.T @ dd1, dd1.sum(axis=0)
-    dh2 = np.zeros_like(h2)
-    dh2[:, -1, :] = dd1 @ p["D1"].T
-    dh1, g["W2"], g["U2"], g["b2"] = _lstm_backward(dh2, cache2, p["W2"], p["U2"])
-    _, g["W1"], g["U1"], g["b1"] = _lstm_backward(dh1, cache1, p["W1"], p["U1"])
+    dh2 = np.zeros(h2.shape, flat.dtype)
+    dh2[-1] = p["D1"] @ dd1.T
+    dh1, dV2 = _lstm_backward(dh2, cache2, V2)
+    _, dV1 = _lstm_backward(dh1, cache1, V1)
+    for k, dV in ((1, dV1), (2, dV2)):
+        n = dV.shape[1] // 4
+        g[f"U{k}"], g[f"W{k}"], g[f"b{k}"] = dV[:n], dV[n:-1], dV[-1]
     return loss, pack(g)
 
 

@@ -1,10 +1,12 @@
 """The forecaster's backtest on hand-made closes."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from bourse.operators import lstm
 from bourse.plans import forecaster
 
 
@@ -50,3 +52,13 @@ def test_errors_are_judged_against_an_unchanged_close(spark):
     rows = [("A", day, 10.0, 8.0, 9.0), ("A", day, 10.0, 12.0, 10.0), ("B", day, 5.0, 5.0, 6.0)]
     made = spark.createDataFrame(rows, "symbol string, date date, close double, previous double, forecast double")
     assert sorted(map(tuple, forecaster.forecast_errors(made).collect())) == [("A", 2, 0.5, 2.0, 0.75), ("B", 1, 1.0, 0.0, None)]
+
+
+def test_memory_of_a_forecast_does_not_grow_with_the_batch():
+    weights, windows = lstm.init(1), np.random.default_rng(0).random((4000, 60))
+    tracemalloc.start()
+    forecast = lstm.predict(weights, windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    assert forecast[-5:] == pytest.approx(lstm.predict(weights, windows[-5:]))
