@@ -174,7 +174,8 @@ class Adam:
         order = self.draw.permutation(len(y))
         for s in range(0, len(order), self.batch_size):
             idx = order[s:s + self.batch_size]
-            loss, g = loss_and_grad(self.weights, x[idx], y[idx])
+            # Single precision halves the time; the weights and their moments keep double.
+            loss, g = loss_and_grad(self.weights.astype(np.float32), x[idx], y[idx])
             self.steps += 1
             self.m = self.beta1 * self.m + (1 - self.beta1) * g
             self.v = self.beta2 * self.v + (1 - self.beta2) * g * g
