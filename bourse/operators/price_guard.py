@@ -212,6 +212,9 @@ def leave_piece(summary, last: float | None, in_row: int, max_rejections: int |
 # Rows of a piece: updates, and before a symbol's first one the state it was left in, with ``in_row`` set.
 STATE = "symbol string, price double, __ts long, seq long, in_row int"
 JUDGED = f"{GUARD_OUTPUT}, __ts long, in_row int"
+# Times pass through Python as plain numbers.
+MARKED = ("seq long, symbol string, price double, status string, good_price double, previous_price double, volume long, "
+          "__ts long, __rcv long, in_row int")
 NO_STATE = (None, None, None, 0)
 KEYS = "piece int, runs int, first string, last string, key_ts long, key_seq long"
 SUMMARY = ("piece int, prices long, low array<double>, high array<double>, place array<int>, exit array<double>, "
@@ -219,7 +222,7 @@ SUMMARY = ("piece int, prices long, low array<double>, high array<double>, place
 
 
 class Run(NamedTuple):
-    """One symbol's updates in a piece; ``state`` is None unless the piece holds the symbol's beginning."""
+    """One symbol's distinct updates in a piece; ``state`` is None unless the piece holds the symbol's beginning."""
 
     symbol: str | None
     state: tuple | None
@@ -232,6 +235,10 @@ def runs_of(batches: Iterator[pd.DataFrame]) -> list[Run]:
         return []
     pdf = pd.concat(held, ignore_index=True)
     codes, _ = pd.factorize(pdf["symbol"], use_na_sentinel=False)
+    # Copies of an update arrived at the same time, so they follow each other.
+    seq, is_update = pdf["seq"].to_numpy(), pdf["in_row"].isna().to_numpy()
+    first_copy = np.append(True, (np.diff(codes) != 0) | (seq[1:] != seq[:-1]) | ~is_update[:-1])
+    pdf, codes = pdf[first_copy], codes[first_copy]
     cuts = (np.flatnonzero(np.diff(codes)) + 1).tolist()
     found = []
     for start, end in zip([0, *cuts], [*cuts, len(pdf)]):
@@ -250,7 +257,8 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
     """Judge updates in arrival order, starting from each symbol's ``state``.
 
     Returns a row per update (distinct by ``seq``), and one with a null ``status``
-    per symbol that holds its new state. ``pieces`` tasks, by default as many as a
+    per symbol that holds its new state. A ``shift`` has the ``previous_price`` that
+    was in force before it. ``pieces`` tasks, by default as many as a
     shuffle has, get about as many rows each, whatever their symbols. The driver
     only chains one short summary per piece.
     """
@@ -258,14 +266,15 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
         raise ValueError("the limit must be between 0 and one half")
     spark = updates.sparkSession
     ship_package(spark)
-    rows = distinct_updates(updates).select(
-        "symbol", "seq", "ts", "price", "volume", "received_at", F.lit(None).cast("int").alias("in_row"),
+    rows = updates.select(
+        "symbol", "seq", "price", "volume", F.lit(None).cast("int").alias("in_row"),
         F.unix_micros("ts").alias("__ts"), F.unix_micros("received_at").alias("__rcv"))
     if state is not None:
         rows = rows.unionByName(state.withColumn("__rcv", F.lit(-(1 << 63))), allowMissingColumns=True)
     order = ("symbol", "__rcv", "seq")
     pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    prices = rows.select("symbol", "seq", "price", "in_row", "__ts")
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = runs_of(batches)
@@ -276,7 +285,7 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
                                columns=["piece", "runs", "first", "last", "key_ts", "key_seq"]).astype({"key_ts": "Int64", "key_seq": "Int64"})
 
     # For pieces that begin in the middle of a symbol: the latest key before them.
-    begun, before, ordered = {}, None, sorted(rows.mapInPandas(keys, KEYS).collect())
+    begun, before, ordered = {}, None, sorted(prices.mapInPandas(keys, KEYS).collect())
     for piece in ordered:
         key = None if piece.key_ts is None else (piece.key_ts, piece.key_seq)
         if before and before.last == piece.first:
@@ -299,7 +308,7 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
                 summary |= {c: [] for c in ("low", "high", "place", "exit", "exit_in_row")} | {"free_exit": price, "free_in_row": in_row}
             yield pd.DataFrame({"piece": [piece], **{name: [value] for name, value in summary.items()}})
 
-    known = {s.piece: s for s in rows.mapInPandas(summaries, SUMMARY).collect()} if goes_on else {}
+    known = {s.piece: s for s in prices.mapInPandas(summaries, SUMMARY).collect()} if goes_on else {}
     starts, leaving = {}, (None, 0)
     for piece in (p.piece for p in ordered):
         if piece in begun:
@@ -317,17 +326,20 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
             status, good, new_state = guard_steps(pdf, *state[:3], limit, max_rejections, state[3])
             before = np.append(np.nan if state[0] is None else state[0], good[:-1])
             yield pd.DataFrame({
-                "seq": pdf["seq"], "symbol": pdf["symbol"], "ts": pdf["ts"], "price": pdf["price"], "status": status,
-                "good_price": good, "received_at": pdf["received_at"], "previous_price": before[:len(pdf)],
-                "volume": pdf["volume"].astype("Int64"), "__ts": pdf["__ts"], "in_row": np.zeros(len(pdf), int)})
+                "seq": pdf["seq"], "symbol": pdf["symbol"], "price": pdf["price"], "status": status, "good_price": good,
+                "previous_price": np.where(status == "shift", before[:len(pdf)], np.nan), "volume": pdf["volume"].astype("Int64"),
+                "__ts": pdf["__ts"].astype("Int64"), "__rcv": pdf["__rcv"].astype("Int64"), "in_row": np.zeros(len(pdf), int)})
             if n < len(runs) - 1 or piece not in goes_on:
                 price, key_ts, key_seq, in_row = new_state
+                none = pd.array([None], "Int64")
                 yield pd.DataFrame({
-                    "seq": pd.array([key_seq], "Int64"), "symbol": [symbol], "ts": pd.to_datetime([None]), "price": [price], "status": [None],
-                    "good_price": [np.nan], "received_at": pd.to_datetime([None]), "previous_price": [np.nan],
-                    "volume": pd.array([None], "Int64"), "__ts": pd.array([key_ts], "Int64"), "in_row": [in_row]})
+                    "seq": pd.array([key_seq], "Int64"), "symbol": [symbol], "price": [price], "status": [None], "good_price": [np.nan],
+                    "previous_price": [np.nan], "volume": none, "__ts": pd.array([key_ts], "Int64"), "__rcv": none, "in_row": [in_row]})
 
-    return rows.mapInPandas(judge, JUDGED)
+    is_update = F.col("status").isNotNull()
+    return rows.mapInPandas(judge, MARKED).select(
+        "seq", "symbol", F.when(is_update, F.timestamp_micros("__ts")).alias("ts"), "price", "status", "good_price",
+        F.timestamp_micros("__rcv").alias("received_at"), "previous_price", "volume", F.when(~is_update, F.col("__ts")).alias("__ts"), "in_row")
 
 
 def new_state(judged: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import missing_to_null
 from ..functions.signals import is_price_jump
-from ..operators.price_guard import GUARD_OUTPUT, first_statuses
 from ..session import work_dir
 from ..sources.landed import read_stored, table_path
 from .prices import guard_batches
 from .runner import DEFAULT_FILES_PER_TRIGGER
 
 BARS = "symbol string, ts timestamp, open double, high double, low double, close double, volume long, trades long"
+UPDATES = "seq long, symbol string, ts timestamp, price double, volume long, trade boolean"
 
 
 def is_trade(limit: float = 0.20) -> Column:
@@ -30,12 +30,19 @@ def is_trade(limit: float = 0.20) -> Column:
     return (F.col("price") > 0) & (F.col("status").isin("accepted", "shift") | ((F.col("status") == "stale") & near))
 
 
-def minute_bars(judged: DataFrame, limit: float = 0.20) -> DataFrame:
-    """Bars of the minutes with a trade, from judged updates that are distinct by ``seq``."""
-    place = F.struct("ts", "seq")
-    return judged.filter(is_trade(limit)).groupBy("symbol", F.date_trunc("minute", "ts").alias("minute")).agg(
-        F.min_by("price", place).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.max_by("price", place).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades")
+def minute_bars(updates: DataFrame) -> DataFrame:
+    """Bars of the minutes with a trade, from the updates of several micro-batches, marked by ``is_trade``.
+
+    Of an update delivered again the first ``batch`` counts. Copies share symbol and
+    minute, so the updates are shuffled once for both groupings.
+    """
+    dealt = updates.withColumn("minute", F.date_trunc("minute", "ts")).repartition("symbol", "minute")
+    first = dealt.groupBy("symbol", "minute", "seq").agg(
+        F.min_by(F.struct("ts", "price", "volume", "trade"), "batch").alias("u")).filter("u.trade")
+    place = F.struct("u.ts", "seq")
+    return first.groupBy("symbol", "minute").agg(
+        F.min_by("u.price", place).alias("open"), F.max("u.price").alias("high"), F.min("u.price").alias("low"),
+        F.max_by("u.price", place).alias("close"), F.sum("u.volume").alias("volume"), F.count(F.lit(1)).alias("trades")
     ).withColumnRenamed("minute", "ts")
 
 
@@ -57,12 +64,13 @@ def run_trade_bars(spark: SparkSession, source: str, out_dir: str, limit: float
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        store(batch.withColumn("hour", hour_of("ts")).withColumn("batch", F.lit(batch_id)), "hour", "batch")
+        marked = batch.select("seq", "symbol", "ts", "price", "volume", F.coalesce(is_trade(limit), F.lit(False)).alias("trade"))
+        store(marked.withColumn("hour", hour_of("ts")).withColumn("batch", F.lit(batch_id)), "hour", "batch")
         hours = [r[0] for r in batch.select(hour_of("ts")).distinct().collect()]
         if hours:
-            held = (spark.read.schema(f"{GUARD_OUTPUT}, hour string, batch int").option("basePath", updates)
+            held = (spark.read.schema(f"{UPDATES}, hour string, batch int").option("basePath", updates)
                     .parquet(*[os.path.join(updates, f"hour={h}") for h in hours]))
-            store(minute_bars(first_statuses(held.drop("hour")), limit).withColumn("hour", hour_of("ts")), "hour")
+            store(minute_bars(held).withColumn("hour", hour_of("ts")), "hour")
 
     guard_batches(spark, source, out_dir, limit, max_files_per_trigger, max_rejections, revise)
     return bars

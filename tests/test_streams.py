@@ -276,3 +276,14 @@ def test_backfill_crosses_long_rejection_runs(spark):
     got = price_guard_backfill(df, pieces=9).orderBy("seq").collect()
     assert [r.status for r in got[:3]] == ["accepted"] * 3
     assert all(r.status == "rejected" and r.good_price == 102.0 for r in got[3:])
+
+
+def test_bars_shuffle_updates_once_and_count_the_first_copy(spark):
+    # Updates made up for the test; 2 and 3 are delivered again, and then judged otherwise.
+    at = lambda second: dt.datetime(2026, 1, 5, 10, 0, second)
+    rows = [(1, "A", at(1), 10.0, 5, True, 0), (2, "A", at(2), 99.0, 5, False, 0), (3, "A", at(3), 11.0, 7, True, 0),
+            (2, "A", at(2), 99.0, 5, True, 1), (3, "A", at(3), 11.0, 7, True, 1)]
+    bars = trades.minute_bars(spark.createDataFrame(rows, f"{trades.UPDATES}, batch int"))
+    assert [tuple(r)[2:] for r in bars.collect()] == [(10.0, 11.0, 10.0, 11.0, 12, 2)]
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
