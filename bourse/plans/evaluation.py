@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_return
 from ..functions.signals import trade_signal
 from ..operators import indicators as ind
+from ..operators.boosting import BoostedTrees
 from ..sources import tables
 from ..sources.landed import read_landed
 from . import direction, training
@@ -79,7 +79,7 @@ def past_features(series: DataFrame, macro: DataFrame, months: int = 12, min_row
         "symbol", "as_of", "close", direction.feature_array("rsi", "rsi_slope", "pct_change").alias("features"))
 
 
-def signal_history(series: DataFrame, macro: DataFrame, model: GBTClassificationModel, stats: DataFrame,
+def signal_history(series: DataFrame, macro: DataFrame, model: BoostedTrees, stats: DataFrame,
                    data: DataFrame) -> DataFrame:
     """The signal of every symbol and session; ``split`` is 'test' from the first date that the model was not fitted on.
 
