@@ -32,6 +32,19 @@ from .quotes import latest_close_windows, stitched_job
 WEIGHTS_SCHEMA = "rows long, loss double, weights array<double>"
 
 
+ROWS_PER_TASK = 25_000
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """The closes dealt by symbol over all cores, or over fewer if there are few rows.
+
+    Closes take little space, so adaptive execution would put them into a few
+    uneven tasks, though each makes a window that takes long to learn from.
+    """
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, table.count() // ROWS_PER_TASK)
+    return table.select("symbol", "date", "close").repartition(max(1, tasks), "symbol")
+
+
 def _train_partition(weights_bc, batch_size: int, lr: float, seed: int):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         adam = lstm.Adam(np.asarray(weights_bc.value), batch_size, lr, seed)
@@ -163,7 +176,7 @@ def past_forecasts(table: DataFrame, fraction: float = 0.8, rounds: int = 1, see
 
     The forecaster is trained on the windows of the sessions before the cut-off.
     """
-    windows = earlier_windows(table).crossJoin(F.broadcast(session_at(table, fraction)))
+    windows = earlier_windows(spread(table)).crossJoin(F.broadcast(session_at(table, fraction)))
     weights, _ = train_forecaster(windows.filter(F.col("date") < F.col("cutoff")), rounds=rounds, seed=seed)
     sent = table.sparkSession.sparkContext.broadcast(weights)
 
@@ -190,7 +203,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def train_and_save_forecaster(spark: SparkSession, root: str, rounds: int = 1):
     table = training.build_training_table_job(spark, root)
-    windows = training.sequence_windows(table)
+    windows = training.sequence_windows(spread(table))
     weights, losses = train_forecaster(windows, rounds=rounds)
     scaler = training.closes_minmax(table)
     save_forecaster(spark, weights, scaler, model_dir(spark, root))

@@ -58,7 +58,7 @@ def run_end_of_day(spark: SparkSession, root: str, warehouse: str, trials: int =
     direction.save_direction_model(model, stats, model_path)
     steps.append(("direction_model", train.count(), model_path))
 
-    weights, losses = forecaster.train_forecaster(training.sequence_windows(table), rounds=rounds)
+    weights, losses = forecaster.train_forecaster(training.sequence_windows(forecaster.spread(table)), rounds=rounds)
     forecaster.save_forecaster(spark, weights, training.closes_minmax(table), model_path)
     steps.append(("forecaster", len(losses), model_path))
 

@@ -5,9 +5,10 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bourse.operators import lstm
-from bourse.plans import forecaster
+from bourse.plans import forecaster, training
 
 
 def closes(spark, change=None):
@@ -62,3 +63,12 @@ def test_memory_of_a_forecast_does_not_grow_with_the_batch():
     tracemalloc.stop()
     assert peak < 200e6
     assert forecast[-5:] == pytest.approx(lstm.predict(weights, windows[-5:]))
+
+
+def test_training_is_spread_over_the_cores(spark):
+    """Each row is worth a long training step, so even closes that fill no single task are dealt out."""
+    rows = spark.range(4 * forecaster.ROWS_PER_TASK).selectExpr(
+        "concat('S', id % 500) AS symbol", "date_add(DATE'2020-01-01', int(id / 500)) AS date", "double(id % 7) AS close")
+    windows = training.sequence_windows(forecaster.spread(rows))
+    got = windows.select(F.spark_partition_id().alias("task"), "symbol").distinct().collect()
+    assert len({r.task for r in got}) == 4 and len(got) == 500
