@@ -216,6 +216,7 @@ JUDGED = f"{GUARD_OUTPUT}, __ts long, in_row int"
 MARKED = ("seq long, symbol string, price double, status string, good_price double, previous_price double, volume long, "
           "__ts long, __rcv long, in_row int")
 NO_STATE = (None, None, None, 0)
+FRAME_ROWS = 10_000
 KEYS = "piece int, runs int, first string, last string, key_ts long, key_seq long"
 SUMMARY = ("piece int, prices long, low array<double>, high array<double>, place array<int>, exit array<double>, "
            "exit_in_row array<int>, free_exit double, free_in_row int")
@@ -252,6 +253,41 @@ def runs_of(batches: Iterator[pd.DataFrame]) -> list[Run]:
     return found
 
 
+def judge_runs(runs: list[Run], start: tuple | None, goes_on: bool, limit: float,
+               max_rejections: int | None) -> Iterator[pd.DataFrame]:
+    """The updates of a piece with their statuses, and the state of each symbol that ends in it.
+
+    ``start`` is the state of a first symbol that began in an earlier piece, and
+    ``goes_on`` tells that the last one has more in the next. Symbols are handed
+    on together, since a frame for each takes longer than judging its few updates.
+    """
+    held, rows, left = [], 0, []
+    for n, (symbol, state, pdf) in enumerate(runs, 1):
+        state = start if n == 1 and start else state or NO_STATE
+        status, good, new_state = guard_steps(pdf, *state[:3], limit, max_rejections, state[3])
+        before = np.append(np.nan if state[0] is None else state[0], good[:-1])
+        held.append((pdf, status, good, np.where(status == "shift", before[:len(pdf)], np.nan)))
+        rows += len(pdf)
+        if n < len(runs) or not goes_on:
+            left.append((symbol, *new_state))
+        if rows >= FRAME_ROWS or n == len(runs):
+            updates, *judged = zip(*held)
+            pdf = pd.concat(updates)
+            status, good, previous = map(np.concatenate, judged)
+            yield pd.DataFrame({
+                "seq": pdf["seq"], "symbol": pdf["symbol"], "price": pdf["price"], "status": status, "good_price": good,
+                "previous_price": previous, "volume": pdf["volume"].astype("Int64"),
+                "__ts": pdf["__ts"].astype("Int64"), "__rcv": pdf["__rcv"].astype("Int64"), "in_row": np.zeros(len(pdf), int)})
+            held, rows = [], 0
+    if left:
+        symbol, price, key_ts, key_seq, in_row = map(list, zip(*left))
+        none = pd.array([None] * len(left), "Int64")
+        yield pd.DataFrame({
+            "seq": pd.array(key_seq, "Int64"), "symbol": symbol, "price": pd.array(price, "Float64"), "status": [None] * len(left),
+            "good_price": np.nan, "previous_price": np.nan, "volume": none, "__ts": pd.array(key_ts, "Int64"), "__rcv": none,
+            "in_row": in_row})
+
+
 def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: float = 0.20,
                     max_rejections: int | None = None, pieces: int | None = None) -> DataFrame:
     """Judge updates in arrival order, starting from each symbol's ``state``.
@@ -320,21 +356,7 @@ def guard_in_pieces(updates: DataFrame, state: DataFrame | None = None, limit: f
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         piece = TaskContext.get().partitionId()
-        runs = runs_of(batches)
-        for n, (symbol, state, pdf) in enumerate(runs):
-            state = starts[piece] if n == 0 and piece in starts else state or NO_STATE
-            status, good, new_state = guard_steps(pdf, *state[:3], limit, max_rejections, state[3])
-            before = np.append(np.nan if state[0] is None else state[0], good[:-1])
-            yield pd.DataFrame({
-                "seq": pdf["seq"], "symbol": pdf["symbol"], "price": pdf["price"], "status": status, "good_price": good,
-                "previous_price": np.where(status == "shift", before[:len(pdf)], np.nan), "volume": pdf["volume"].astype("Int64"),
-                "__ts": pdf["__ts"].astype("Int64"), "__rcv": pdf["__rcv"].astype("Int64"), "in_row": np.zeros(len(pdf), int)})
-            if n < len(runs) - 1 or piece not in goes_on:
-                price, key_ts, key_seq, in_row = new_state
-                none = pd.array([None], "Int64")
-                yield pd.DataFrame({
-                    "seq": pd.array([key_seq], "Int64"), "symbol": [symbol], "price": [price], "status": [None], "good_price": [np.nan],
-                    "previous_price": [np.nan], "volume": none, "__ts": pd.array([key_ts], "Int64"), "__rcv": none, "in_row": [in_row]})
+        yield from judge_runs(runs_of(batches), starts.get(piece), piece in goes_on, limit, max_rejections)
 
     is_update = F.col("status").isNotNull()
     return rows.mapInPandas(judge, MARKED).select(

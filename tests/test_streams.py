@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bourse.operators.price_guard import (guard_in_pieces, guard_steps, judge_prices, jump_flags, leave_piece, level_shifts,
-                                          new_state, piece_summary)
+from bourse.operators.price_guard import (guard_in_pieces, guard_steps, judge_prices, judge_runs, jump_flags, leave_piece,
+                                          level_shifts, new_state, piece_summary, runs_of)
 from bourse.plans import quotes
 from bourse.streaming import candles, news as news_stream, prices, trades
 from oracle import assert_same
@@ -120,6 +120,18 @@ def test_guard_of_one_busy_symbol_in_many_pieces(spark, max_rejections):
         assert [got[s] for s in one["seq"]] == [(a, None if np.isnan(b) else b) for a, b in zip(status, good)]
 
 
+def test_many_symbols_share_a_frame():
+    n = 1000
+    updates = pd.DataFrame({
+        "symbol": np.repeat([f"S{i:03d}" for i in range(n)], 3), "seq": np.arange(3 * n), "price": np.tile([100.0, 50.0, 101.0], n),
+        "volume": 1, "in_row": None, "__ts": np.arange(3 * n), "__rcv": np.arange(3 * n)})
+    judged, left = judge_runs(runs_of(iter([updates])), None, False, 0.2, None)
+    assert judged["status"].tolist() == ["accepted", "rejected", "accepted"] * n
+    assert judged["seq"].tolist() == updates["seq"].tolist()
+    assert left["symbol"].tolist() == updates["symbol"][::3].tolist() and set(left["price"]) == {101.0}
+    assert left["seq"].tolist() == updates["seq"][2::3].tolist() and left["status"].isna().all()
+
+
 def test_level_shifts_name_the_last_shift(spark, scratch):
     # Prices made up for the test: B halves for good, C has no price at all.
     made = [("B", 100.0), ("B", 50.0), ("C", None), ("B", 51.0), ("B", 50.0), ("B", 52.0), ("A", 7.0)]
