@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ..functions.numeric import safe_return
 from ..functions.signals import trade_signal
 from ..operators import indicators as ind
 from ..operators.boosting import BoostedTrees
+from ..session import ship_package
 from ..sources import tables
 from ..sources.landed import read_landed
 from . import direction, training
@@ -18,6 +21,8 @@ from .macro import macro_snapshots
 from .quotes import _bars, _candles, stitched_series
 
 HISTORY = "symbol string, as_of date, close double, prediction string, confidence double, split string"
+RECENT_MOVES = ("symbol string, day int, close double, pct_change double, sessions long, up double, moved double, "
+                "up_before double, moved_before double")
 
 
 def symbol_split(rows: DataFrame, fraction: float = 0.8) -> DataFrame:
@@ -47,6 +52,33 @@ def unseen_symbol_accuracy(table: DataFrame, fraction: float = 0.8, seed: int =
         F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("up_rate"), F.avg(hit).alias("accuracy"))
 
 
+def fading_sums(moves: np.ndarray, first: np.ndarray, fade: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the sums over the moves after its ``first`` up to it, which fade with every step; and those a step before.
+
+    ``moves`` has one row per kind of move. All places take a step at once, so a
+    year costs as many passes over a symbol's moves as it has sessions.
+    """
+    sums, steps = np.zeros(moves.shape), np.arange(len(first)) - first
+    before = sums
+    for back in range(steps.max(initial=0) - 1, -1, -1):
+        if not back:
+            before = sums.copy()
+        sums *= fade
+        later = sums[:, back:]
+        np.add(later, moves[:, :len(first) - back], out=later, where=steps[back:] > back)
+    return sums, before
+
+
+def recent_moves(rows: pa.Table) -> pa.Table:
+    """Fading sums of the rises and of all moves in the sessions after ``since``, for each session of one symbol."""
+    rows = rows.sort_by("day")
+    day, since, change = (rows[c].to_numpy() for c in ("day", "since", "change"))
+    first, last = np.searchsorted(day, since, "right"), np.searchsorted(day, day, "right") - 1
+    sums, before = fading_sums(np.stack([np.maximum(change, 0.0), np.abs(change)]), first, 1 - 1 / 14)
+    found = dict(zip(("up", "moved", "up_before", "moved_before"), (*sums[:, last], *before[:, last])))
+    return pa.table({c: rows[c] for c in ("symbol", "day", "close", "pct_change")} | {"sessions": last - first + 1} | found)
+
+
 def past_features(series: DataFrame, macro: DataFrame, months: int = 12, min_rows: int = 50) -> DataFrame:
     """The model features of each session, as they would have been served on that day.
 
@@ -54,24 +86,15 @@ def past_features(series: DataFrame, macro: DataFrame, months: int = 12, min_row
     which it needs ``min_rows``, and on market data up to it. The RSI is summed
     over just these rows, since its weights start with the first of them.
     """
-    fade = 1 - 1 / 14
-    year = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(-31 * months, 0)
-    rows = series.select("symbol", "date", "close", F.collect_list(F.struct("date", "close")).over(year).alias("recent"),
-                         safe_return("close", F.lag("close").over(ind.series_window())).alias("pct_change"))
-    recent = F.filter("recent", lambda x: x["date"] > F.add_months("date", -months))
-    rows = rows.withColumn("recent", F.transform(recent, lambda x: x["close"])).filter(F.size("recent") >= min_rows)
-
-    def step(state, close):
-        change = F.coalesce(close - state["close"], F.lit(0.0))
-        return F.struct(close.alias("close"), (state["up"] * fade + F.greatest(change, F.lit(0.0))).alias("up"),
-                        (state["moved"] * fade + F.abs(change)).alias("moved"),
-                        state["up"].alias("up_before"), state["moved"].alias("moved_before"))
-
-    zero = [F.lit(0.0).alias(c) for c in ("up", "moved", "up_before", "moved_before")]
-    sums = F.aggregate("recent", F.struct(F.lit(None).cast("double").alias("close"), *zero), step)
+    ship_package(series.sparkSession)
+    before = F.lag("close").over(ind.series_window())
+    rows = series.select("symbol", F.unix_date("date").alias("day"), F.unix_date(F.add_months("date", -months)).alias("since"),
+                         "close", safe_return("close", before).alias("pct_change"),
+                         F.coalesce(F.col("close") - before, F.lit(0.0)).alias("change"))
+    rows = rows.groupBy("symbol").applyInArrow(recent_moves, RECENT_MOVES).filter(F.col("sessions") >= min_rows)
     index = lambda up, moved: F.when(F.col(moved) > 0, 100 * F.col(up) / F.col(moved))
-    rows = (rows.withColumn("sums", sums).withColumn("rsi", index("sums.up", "sums.moved"))
-            .withColumn("rsi_slope", F.col("rsi") - index("sums.up_before", "sums.moved_before")))
+    rows = (rows.withColumn("date", F.date_from_unix_date("day")).withColumn("rsi", index("up", "moved"))
+            .withColumn("rsi_slope", F.col("rsi") - index("up_before", "moved_before")))
     # One row per calendar date.
     context = macro_snapshots(macro, series.select(F.col("date").alias("as_of")).distinct()).groupBy("as_of").agg(
         *direction.market_context())

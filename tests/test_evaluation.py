@@ -62,3 +62,21 @@ def test_track_record_of_hand_made_signals(spark):
     (row,) = evaluation.signal_track_record(history, series).collect()
     assert tuple(row)[:2] == ("A", 3)
     assert tuple(row)[2:] == pytest.approx((1 / 3, 2 / 3, (0.1 + 0 - 1) / 3, 0.05))
+
+
+def test_fading_sums_step_over_all_sessions_at_once():
+    rng = np.random.default_rng(2)
+    moves, first = rng.normal(size=(2, 300)), np.maximum(np.arange(300) - 250, 0)
+    sums, before = evaluation.fading_sums(moves, first, 0.9)
+    for place in (0, 1, 249, 299):
+        want = [np.zeros(2)]
+        for at in range(first[place] + 1, place + 1):
+            want.append(want[-1] * 0.9 + moves[:, at])
+        assert sums[:, place].tolist() == want[-1].tolist()
+        assert before[:, place].tolist() == want[-2 if place else -1].tolist()
+
+
+def test_past_features_hold_no_year_of_closes_per_row(spark, root_small, capsys):
+    series = evaluation._whole_series(spark, root_small).select("symbol", "date", "close").checkpoint()
+    evaluation.past_features(series, read_landed(spark, root_small, "macro_closes")).select("symbol").explain()
+    assert "collect_list" not in capsys.readouterr().out
