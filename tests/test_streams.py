@@ -299,3 +299,11 @@ def test_bars_shuffle_updates_once_and_count_the_first_copy(spark):
     assert [tuple(r)[2:] for r in bars.collect()] == [(10.0, 11.0, 10.0, 11.0, 12, 2)]
     plan = bars._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_piece_ends_find_the_latest_key_of_the_last_symbol(spark):
+    from bourse.operators.price_guard import piece_ends
+    rows = [("A", 1, 9.0, None, 50), ("B", 7, None, 0, 30), ("B", 2, 5.0, None, 20), ("B", 3, None, None, 90), ("B", 4, float("nan"), None, 95)]
+    columns = "symbol string, seq long, price double, in_row int, __ts long"
+    assert [tuple(r)[1:] for r in piece_ends(spark.createDataFrame(rows, columns).coalesce(1))] == [("A", "B", 30, 7)]
+    assert [tuple(r)[1:] for r in piece_ends(spark.createDataFrame(rows[3:], columns).coalesce(1))] == [("B", "B", None, None)]
